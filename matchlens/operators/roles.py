@@ -57,9 +57,12 @@ def team_composition_weighted(spine: DataFrame, players: DataFrame, attributes:
     )
 
 
-def team_composition_binary(spine: DataFrame, players: DataFrame, matrix: DataFrame,
-                            vocab: Sequence[str]) -> DataFrame:
-    """Per match and kept role, how many Radiant and Dire players' heroes have the role."""
+def binary_composition_arrays(spine: DataFrame, players: DataFrame, matrix: DataFrame,
+                              vocab: Sequence[str]) -> DataFrame:
+    """Per match, arrays of Radiant and Dire counts of heroes having each kept role.
+
+    Position i of ``radiant_counts`` / ``dire_counts`` belongs to ``vocab[i]``.
+    """
     hero_roles = matrix.where(F.col("has_role") == 1).groupBy("hero_id").agg(
         F.collect_list("role").alias("roles")
     )
@@ -69,17 +72,28 @@ def team_composition_binary(spine: DataFrame, players: DataFrame, matrix: DataFr
         F.flatten(F.collect_list(F.when(~is_radiant("player_slot"), F.col("roles")))).alias("dire"),
     )
     empty = F.array().cast("array<string>")
-    vocab_col = F.array(*[F.lit(r) for r in vocab]) if vocab else empty
 
-    def count(arr: str, role: Column) -> Column:
-        return F.size(F.filter(F.coalesce(F.col(arr), empty), lambda x: x == role)).cast("bigint")
+    def counts(arr: str) -> Column:
+        a = F.coalesce(F.col(arr), empty)
+        return F.array(*[F.size(F.filter(a, lambda x: x == F.lit(r))).cast("bigint") for r in vocab]) \
+            if vocab else F.array().cast("array<bigint>")
 
     return spine.join(per_match, "match_id", "left").select(
+        "match_id", counts("rad").alias("radiant_counts"), counts("dire").alias("dire_counts")
+    )
+
+
+def team_composition_binary(spine: DataFrame, players: DataFrame, matrix: DataFrame,
+                            vocab: Sequence[str]) -> DataFrame:
+    """Per match and kept role, how many Radiant and Dire players' heroes have the role."""
+    arrays = binary_composition_arrays(spine, players, matrix, vocab)
+    roles_col = F.array(*[F.lit(r) for r in vocab]) if vocab else F.array().cast("array<string>")
+    return arrays.select(
         "match_id",
-        F.inline(F.transform(vocab_col, lambda r: F.struct(
-            r.alias("role"), count("rad", r).alias("radiant_count"),
-            count("dire", r).alias("dire_count"),
-        ))),
+        F.inline(F.arrays_zip(
+            roles_col.alias("role"), F.col("radiant_counts").alias("radiant_count"),
+            F.col("dire_counts").alias("dire_count"),
+        )),
     )
 
 

@@ -70,20 +70,29 @@ def peaks_by_horizon(player_time: DataFrame,
     map-side combining takes the maxima. Slots with no value at a horizon give
     no row.
     """
+    per_horizon = wide_peaks_by_horizon(player_time, horizons)
+    cells = F.filter(
+        F.array(*[_slot_struct(s, ("max_gold", "max_lh", "max_xp")) for s in SLOTS]),
+        lambda c: c["max_gold"].isNotNull() | c["max_lh"].isNotNull() | c["max_xp"].isNotNull(),
+    )
+    return per_horizon.select("match_id", "horizon", F.inline(cells))
+
+
+def wide_peaks_by_horizon(player_time: DataFrame,
+                          horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:
+    """Per match and horizon, the 30 peak columns over ticks at or before the horizon.
+
+    Only (match, horizon) pairs with at least one tick appear.
+    """
     hs = sorted(set(int(h) for h in horizons))
     cols = timeline_columns()
     reached = F.filter(F.array(*[F.lit(h) for h in hs]), lambda h: F.col("times") <= h)
-    per_horizon = (
+    return (
         player_time.where(F.col("times") <= hs[-1])
         .select("match_id", F.explode(reached).alias("horizon"), *cols)
         .groupBy("match_id", "horizon")
         .agg(*[F.max(c).alias(c) for c in cols])
     )
-    cells = F.filter(
-        F.array(*[_slot_struct(s, ("max_gold", "max_lh", "max_xp")) for s in SLOTS]),
-        lambda c: c["max_gold"].isNotNull() | c["max_lh"].isNotNull() | c["max_xp"].isNotNull(),
-    )
-    return per_horizon.select("match_id", "horizon", F.inline(cells))
 
 
 def player_gold_long(peaks: DataFrame) -> DataFrame:
