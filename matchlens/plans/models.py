@@ -33,6 +33,10 @@ MAX_TREE_DEPTH = 30
 ROWS_PER_PARTITION = 50_000
 # Convergence tolerance for scoring fits, and for fits whose coefficients are reported.
 SCORING_TOL = 1e-6
+# Memory for node statistics per tree-growing pass; more nodes per pass means fewer passes.
+TREE_MEMORY_MB = 1024
+# Fold models fitted at the same time (each fit is itself a distributed job).
+FOLD_PARALLELISM = 8
 EXACT_TOL = 1e-10
 
 
@@ -103,6 +107,7 @@ class ModelSpec:
                 featureSubsetStrategy=str(p.pop("feature_share", "sqrt")),
                 maxDepth=min(int(p.pop("max_depth", MAX_TREE_DEPTH)), MAX_TREE_DEPTH),
                 bootstrap=True, minInstancesPerNode=1, maxBins=32,
+                maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True,
             )
         if self.family == "boosting":
             return GBTClassifier(
@@ -110,6 +115,7 @@ class ModelSpec:
                 maxIter=int(p.pop("stages", 100)), stepSize=float(p.pop("learning_rate", 0.1)),
                 maxDepth=min(int(p.pop("max_depth", 3)), MAX_TREE_DEPTH),
                 featureSubsetStrategy=str(p.pop("feature_share", "all")), subsamplingRate=1.0,
+                maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True,
             )
         raise ValueError(f"unknown model family {self.family!r}")
 
@@ -159,7 +165,7 @@ def predictions(model, rows: DataFrame) -> DataFrame:
 
 
 def fold_predictions(spec: ModelSpec, data: DataFrame, folds: DataFrame, k: int,
-                     parallelism: int = 4) -> DataFrame:
+                     parallelism: int = FOLD_PARALLELISM) -> DataFrame:
     """Out-of-fold predictions: for each fold, fit on the others and predict it."""
     joined, total = cached(with_vectors(data).join(folds, "match_id"))
     sizes = {r["fold"]: r["n"] for r in joined.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -190,7 +196,7 @@ def mean_accuracy(per_fold: DataFrame) -> float:
 
 
 def cv_score(spec: ModelSpec, data: DataFrame, folds: DataFrame, k: int,
-             parallelism: int = 4) -> float:
+             parallelism: int = FOLD_PARALLELISM) -> float:
     return mean_accuracy(fold_accuracy(fold_predictions(spec, data, folds, k, parallelism)))
 
 
