@@ -36,6 +36,22 @@ def labels(latest: DataFrame) -> DataFrame:
     )
 
 
+def latest_labels(games: DataFrame) -> DataFrame:
+    """Labels straight from the raw records: the outcome of each match's latest record.
+
+    Same result as ``labels(latest_records(games))`` but aggregates only the
+    outcome and arrival time, which keeps a fixed-width hash aggregate instead
+    of sorting whole records.
+    """
+    outcome = F.max_by(F.col("radiant_win"), F.col("ingested_at"))
+    return (
+        games.groupBy("match_id")
+        .agg(outcome.alias("radiant_win"))
+        .where(F.col("radiant_win").isNotNull())
+        .select("match_id", F.col("radiant_win").cast("int").alias("label"))
+    )
+
+
 def label_balance(labelled: DataFrame) -> DataFrame:
     """Matches and share per outcome value among labelled matches."""
     counts = labelled.groupBy((F.col("label") == 1).alias("radiant_win")).agg(

@@ -22,7 +22,7 @@ def latest_games(t: MatchTables) -> DataFrame:
 
 
 def labelled_matches(t: MatchTables) -> DataFrame:
-    return games.labels(latest_games(t))
+    return games.latest_labels(t.games)
 
 
 def spine(t: MatchTables) -> DataFrame:
