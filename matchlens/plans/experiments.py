@@ -46,7 +46,13 @@ BOOSTING_GRID = {
     "max_depth": [4, 6, 8], "feature_share": ["all", "0.9", "0.8"],
 }
 LOGISTIC_GRID = {"penalty": ["l1", "l2"], "C": [1, 2, 5, 10, 20, 50, 100]}
-GRIDS = {"forest": FOREST_GRID, "boosting": BOOSTING_GRID, "logistic": LOGISTIC_GRID}
+STUDY_GRIDS = {"forest": FOREST_GRID, "boosting": BOOSTING_GRID, "logistic": LOGISTIC_GRID}
+# The full boosting grid is 180 candidates x 8 folds of up to 300 MLlib boosting
+# stages; the routine run tries a slice of it (every candidate inside the grid).
+ROUTINE_BOOSTING_GRID = {
+    "stages": [50], "learning_rate": [0.1, 0.5], "max_depth": [4], "feature_share": ["all", "0.8"],
+}
+GRIDS = {"forest": FOREST_GRID, "boosting": ROUTINE_BOOSTING_GRID, "logistic": LOGISTIC_GRID}
 TREE_COUNTS = tuple(range(100, 501, 50))
 
 
@@ -208,16 +214,19 @@ def holdout_accuracy(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     """Test-part accuracy of each feature set's model fitted on the train part."""
     t = _t(spark, data_dir)
     split = _split(t, seed)
-    rows = []
-    for fs in features.FEATURE_SETS:
+
+    def one(fs: str) -> tuple:
         data = models.with_vectors(features.feature_matrix(t, fs)).join(split, "match_id")
         data, _ = models.cached(data)
         train = data.where(F.col("part") == "train")
         test = data.where(F.col("part") == "test")
         n_train, n_test = train.count(), test.count()
         model = models.fit(HOLDOUT_MODEL[fs], train, n_train)
-        rows.append((fs, n_train, n_test, models.accuracy(models.predictions(model, test))))
+        row = (fs, n_train, n_test, models.accuracy(models.predictions(model, test)))
         data.unpersist()
+        return row
+
+    rows = models.parallel_map(one, features.FEATURE_SETS)
     return spark.createDataFrame(
         rows, "feature_set string, train_rows bigint, test_rows bigint, accuracy double"
     )
@@ -229,15 +238,18 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     t = _t(spark, data_dir)
     folds = models.stratified_folds(reports.labelled_matches(t), k, seed)
     folds, _ = models.cached(folds)
-    rows = []
-    for fs, model in PAIRINGS:
+
+    def one(pairing: tuple[str, str]) -> tuple:
+        fs, model = pairing
         width = features.feature_width(t, fs)
         if model == "knn":
             preds = _knn_fold_predictions(spark, t, folds, k)
             score = models.mean_accuracy(models.fold_accuracy(preds))
         else:
             score = models.cv_score(SPECS[model], features.feature_matrix(t, fs), folds, k)
-        rows.append((fs, model, width, score))
+        return (fs, model, width, score)
+
+    rows = models.parallel_map(one, PAIRINGS)
     return spark.createDataFrame(
         rows, "feature_set string, model string, n_features int, accuracy double"
     )
@@ -261,8 +273,8 @@ def accuracy_by_horizon(spark: SparkSession, data_dir: str,
     peaks = peaks.select("match_id", "horizon", features._doubles(*timeline_columns()).alias("pv"))
     peaks, _ = models.cached(peaks)
     zeros = F.array_repeat(F.lit(0.0), len(timeline_columns()))
-    rows = []
-    for h in sorted(set(int(x) for x in horizons)):
+
+    def one(h: int) -> tuple:
         ph = peaks.where(F.col("horizon") == h).select("match_id", "pv")
         data = lab.join(picks, "match_id", "left").join(ph, "match_id", "left").select(
             "match_id",
@@ -270,7 +282,9 @@ def accuracy_by_horizon(spark: SparkSession, data_dir: str,
             .alias("features"),
             F.col("label").cast("double").alias("label"),
         )
-        rows.append((h, models.cv_score(LOGISTIC_L1, data, folds, k)))
+        return (h, models.cv_score(LOGISTIC_L1, data, folds, k))
+
+    rows = models.parallel_map(one, sorted(set(int(x) for x in horizons)))
     return spark.createDataFrame(rows, "horizon int, accuracy double")
 
 
@@ -285,11 +299,13 @@ def accuracy_by_trees(spark: SparkSession, data_dir: str, counts: Sequence[int]
     t = _t(spark, data_dir)
     data, _ = models.cached(_train_peaks(t, seed))
     folds = models.stratified_folds(data.select("match_id", "label"), k, seed)
-    rows = []
-    for n in counts:
+
+    def one(n: int) -> tuple:
         spec = ModelSpec("forest", {"num_trees": int(n), "feature_share": "0.9",
                                     "max_depth": models.MAX_TREE_DEPTH})
-        rows.append((int(n), models.cv_score(spec, data, folds, k)))
+        return (int(n), models.cv_score(spec, data, folds, k))
+
+    rows = models.parallel_map(one, list(counts))
     return spark.createDataFrame(rows, "num_trees int, accuracy double")
 
 
@@ -308,15 +324,11 @@ def grid_search(spark: SparkSession, data_dir: str, grids: dict | None = None,
     rows = []
     for family, grid in grids.items():
         specs = models.grid_candidates(family, grid)
-        scores: dict[str, float] = {}
-
-        def score(spec: ModelSpec) -> float:
-            key = models.effective_key(spec)
-            if key not in scores:
-                scores[key] = models.cv_score(spec, data, folds, k)
-            return scores[key]
-
-        best, best_score = models.first_spec(specs, score)
+        distinct = {models.effective_key(s): s for s in reversed(specs)}
+        keys = list(distinct)
+        scored = dict(zip(keys, models.parallel_map(
+            lambda key: models.cv_score(distinct[key], data, folds, k), keys)))
+        best, best_score = models.first_spec(specs, lambda s: scored[models.effective_key(s)])
         models.fit(best, models.with_vectors(data), n)
         rows.append((family, json.dumps(best.params, sort_keys=True), best_score, len(specs)))
     return spark.createDataFrame(

@@ -37,6 +37,8 @@ SCORING_TOL = 1e-6
 TREE_MEMORY_MB = 1024
 # Fold models fitted at the same time (each fit is itself a distributed job).
 FOLD_PARALLELISM = 8
+# Independent experiments (feature sets, horizons, candidates) scored at the same time.
+EXPERIMENT_PARALLELISM = 4
 EXACT_TOL = 1e-10
 
 
@@ -182,6 +184,16 @@ def fold_predictions(spec: ModelSpec, data: DataFrame, folds: DataFrame, k: int,
     return out
 
 
+def parallel_map(fn: Callable, items: Sequence, workers: int = EXPERIMENT_PARALLELISM) -> list:
+    """Apply ``fn`` to each item from driver threads, keeping the input order.
+
+    Each call submits its own Spark jobs; small fits are bound by job latency
+    rather than cluster capacity, so running several at once fills idle cores.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        return list(pool.map(fn, items))
+
+
 def fold_accuracy(preds: DataFrame) -> DataFrame:
     """Per fold: test rows, correct predictions and accuracy."""
     return preds.groupBy("fold").agg(
