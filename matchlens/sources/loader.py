@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.sources.schemas import NOT_NULL, SCHEMAS, SLOTS
@@ -61,23 +61,24 @@ def broken_rule(name: str) -> Column:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, out_dir: str) -> dict:
-    """Validate one table and write ``<out_dir>/clean/<name>`` and ``quarantine/<name>``."""
-    read_obs = Observation(f"read_{name}")
-    raw = read_table(spark, data_dir, name).observe(read_obs, F.count(F.lit(1)).alias("n"))
+    """Validate one table and write ``<out_dir>/clean/<name>`` and ``quarantine/<name>``.
+
+    Counts come from the Parquet footers of the input and of the written tables,
+    so no extra pass over the rows is needed.
+    """
+    raw = read_table(spark, data_dir, name)
     flagged = raw.dropDuplicates().withColumn("broken_rule", broken_rule(name))
     flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    clean_path, bad_path = f"{out_dir}/clean/{name}", f"{out_dir}/quarantine/{name}"
     try:
-        clean_obs = Observation(f"clean_{name}")
         (flagged.where(F.col("broken_rule").isNull()).drop("broken_rule")
-         .observe(clean_obs, F.count(F.lit(1)).alias("n"))
-         .write.mode("errorifexists").parquet(f"{out_dir}/clean/{name}"))
-        bad_obs = Observation(f"bad_{name}")
-        (flagged.where(F.col("broken_rule").isNotNull())
-         .observe(bad_obs, F.count(F.lit(1)).alias("n"))
-         .write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{name}"))
+         .write.mode("errorifexists").parquet(clean_path))
+        flagged.where(F.col("broken_rule").isNotNull()).write.mode("errorifexists").parquet(bad_path)
     finally:
         flagged.unpersist()
-    read, written, bad = read_obs.get["n"], clean_obs.get["n"], bad_obs.get["n"]
+    read = raw.count()
+    written = spark.read.parquet(clean_path).count()
+    bad = spark.read.parquet(bad_path).count()
     return {
         "table_name": name, "rows_read": read, "rows_written": written,
         "rows_quarantined": bad, "duplicates_dropped": read - written - bad,

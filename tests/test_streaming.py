@@ -66,3 +66,26 @@ def test_games_stream_ignores_older_records_arriving_late(spark, scratch):
     batch = games.latest_records(table(spark, "games", newer + older))
     assert _as_set(got) == _as_set(batch)
     assert got.where(F.col("match_id") == 1).count() == 1
+
+
+def test_live_probabilities_use_running_peaks_across_batches(spark, scratch):
+    from matchlens.streaming import live
+
+    src = f"{scratch}/src"
+    _drop(spark, src, "player_time", [tick(1, 0, gold_t_0=100), tick(1, 60, gold_t_0=50)], 0)
+    _drop(spark, src, "player_time", [tick(1, 120, gold_t_0=30), tick(2, 0)], 1)
+    margins = spark.createDataFrame([(1, -1.0), (2, 0.0)], "match_id long, base_margin double")
+    weights = [0.01] + [0.0] * (len(live.PEAKS) - 1)
+    stream = jobs.read_stream(spark, f"{src}/player_time/*", "player_time")
+    query = (live.live_probabilities(stream, margins, weights).writeStream.format("parquet")
+             .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = {(r["match_id"], r["times"]): r["probability"] for r in spark.read.parquet(f"{scratch}/out").collect()}
+    import math
+
+    sig = lambda m: 1 / (1 + math.exp(-m))
+    # Gold falls after the first tick, but the running peak (100) carries on.
+    assert got[(1, 0)] == sig(0.0) and got[(1, 60)] == sig(0.0) and got[(1, 120)] == sig(0.0)
+    assert got[(2, 0)] == 0.5
+    assert all(0.0 <= p <= 1.0 for p in got.values())
