@@ -75,14 +75,17 @@ def live_probabilities(ticks: DataFrame, margins: DataFrame, peak_weights: list[
     peaks = ticks.groupBy("match_id").applyInPandasWithState(
         running_peaks, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    margin = F.col("base_margin") + sum(
+    # The peak part of the margin is computed before the join: a narrow row to
+    # shuffle, and a projection that turns the Python output into rows for the exchange.
+    peak_margin = sum(
         (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) * F.lit(float(w))
          for c, w in zip(PEAKS, peak_weights)),
         F.lit(0.0),
     )
-    return peaks.join(margins, "match_id", "left").select(
-        "match_id", "times",
-        (1.0 / (1.0 + F.exp(-F.coalesce(margin, F.lit(0.0))))).alias("probability"),
+    scored = peaks.select("match_id", "times", peak_margin.alias("peak_margin"))
+    margin = F.coalesce(F.col("base_margin"), F.lit(0.0)) + F.col("peak_margin")
+    return scored.join(margins, "match_id", "left").select(
+        "match_id", "times", (1.0 / (1.0 + F.exp(-margin))).alias("probability"),
     )
 
 
