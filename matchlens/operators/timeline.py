@@ -25,7 +25,7 @@ TIME_BLOCK_SECONDS = 3600
 
 def horizon_slice(player_time: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Distinct ticks at or before ``horizon`` (inclusive), all columns unchanged."""
-    return player_time.where(F.col("times") <= horizon).dropDuplicates(["match_id", "times"])
+    return player_time.where(F.col("times") <= horizon).dropDuplicates()
 
 
 def _slot_struct(slot: int, names: Sequence[str] = ("gold", "lh", "xp")) -> Column:
@@ -215,9 +215,8 @@ def validate_player_time(player_time_raw: DataFrame,
                          block_seconds: int = TIME_BLOCK_SECONDS) -> DataFrame:
     """Timeline quality per match: ticks, repeats, empty slots, falling counters, odd ticks."""
     cols = timeline_columns()
-    rows = player_time_raw.groupBy("match_id", "times").agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in cols]
-    )
+    # Distinct rows with their number of copies, from one whole-row aggregate.
+    rows = player_time_raw.groupBy("match_id", "times", *cols).agg(F.count(F.lit(1)).alias("_copies"))
     counters = [f"{m}_t_{s}" for s in SLOTS for m in ("lh", "xp")]
     staged = with_previous_tick(rows, counters, block_seconds=block_seconds)
 

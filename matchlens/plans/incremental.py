@@ -48,7 +48,7 @@ def match_features(inputs: MatchInputs) -> DataFrame:
     outcome = inputs.games.groupBy("match_id").agg(
         F.max_by("radiant_win", "ingested_at").cast("int").alias("label")
     )
-    pl = inputs.players.dropDuplicates(["match_id", "player_slot"])
+    pl = inputs.players.dropDuplicates()
     pgl = timeline.player_gold_long(timeline.peak_stats(inputs.player_time))
     rg = roles.role_gold(roles.player_roles(pl, inputs.hero_attributes), pgl)
     block = roles.role_lead_features(spine, rg)

@@ -120,18 +120,3 @@ NOT_NULL: dict[str, tuple[str, ...]] = {
     "hero_attributes": ("hero_id", "carry", "hard_support", "farm_support", "offlane", "mid"),
     "hero_pages": ("url", "html", "fetched_at"),
 }
-
-# Keys whose equal rows are identical copies: dropping repeats on the key is
-# the same as dropping identical rows, and hashes far fewer bytes. ``None``
-# means the feed gives no such key, so whole rows are compared.
-COPY_KEYS: dict[str, tuple[str, ...] | None] = {
-    "games": ("match_id", "ingested_at"),
-    "players": ("match_id", "player_slot"),
-    "player_time": ("match_id", "times"),
-    "teamfights": ("match_id", "end"),
-    "teamfights_players": ("match_id", "row_seq"),
-    "objectives": None,
-    "heroes": ("hero_id",),
-    "hero_attributes": ("hero_id",),
-    "hero_pages": ("url", "fetched_at"),
-}

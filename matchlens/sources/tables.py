@@ -2,9 +2,9 @@
 
 ``read_table`` loads one table by name with its declared schema; ``MatchTables``
 bundles the readers for one data folder and hands out the distinct rows each
-operator expects. Repeated rows are dropped on the copy key of the table, an
-aggregate that Spark combines map-side, so a heavily repeated key never lands
-whole in one task.
+operator expects. Repeated rows are dropped with a whole-row distinct: Spark
+combines copies map-side before the shuffle, and hashing every column spreads
+the distinct rows of a very busy match over many tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.sources.schemas import COPY_KEYS, SCHEMAS
+from matchlens.sources.schemas import SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -46,10 +46,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), name)
 
 
-def distinct_rows(df: DataFrame, name: str) -> DataFrame:
-    """Drop identical repeated rows of table ``name``."""
-    key = COPY_KEYS[name]
-    return df.dropDuplicates(list(key)) if key else df.dropDuplicates()
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Drop identical repeated rows."""
+    return df.dropDuplicates()
 
 
 class MatchTables:
@@ -63,7 +62,7 @@ class MatchTables:
         return read_table(self.spark, self.data_dir, name)
 
     def distinct(self, name: str) -> DataFrame:
-        return distinct_rows(self.raw(name), name)
+        return distinct_rows(self.raw(name))
 
     @property
     def games(self) -> DataFrame:
