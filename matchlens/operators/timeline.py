@@ -35,6 +35,13 @@ def _slot_struct(slot: int, names: Sequence[str] = ("gold", "lh", "xp")) -> Colu
     )
 
 
+def select_metric(player_time: DataFrame, metric: str = "gold") -> DataFrame:
+    """Keep one metric family (gold, lh or xp): match_id, times and its ten slot columns."""
+    if metric not in METRICS:
+        raise ValueError(f"metric must be one of {METRICS}")
+    return player_time.select("match_id", "times", *[f"{metric}_t_{s}" for s in SLOTS])
+
+
 def timeline_long(player_time: DataFrame) -> DataFrame:
     """One row per match, tick and slot that has any value: gold, lh and xp.
 

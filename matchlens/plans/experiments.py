@@ -24,6 +24,7 @@ from matchlens.sources.tables import MatchTables
 PAIRINGS = (
     ("picks", "logistic_l2"), ("picks", "random_forest"), ("picks", "knn"),
     ("peaks", "logistic_l2"), ("peaks", "random_forest"),
+    ("peaks", "gradient_boosting"), ("peaks", "logistic_l1"),
     ("growth", "logistic_l2"), ("deaths", "logistic_l2"),
     ("roles_binary", "logistic_l1"), ("roles_weighted", "logistic_l1"),
     ("first_blood", "logistic_l1"), ("stacking", "logistic_l1"), ("leads", "logistic_l1"),
@@ -34,7 +35,8 @@ HOLDOUT_MODEL = {
     "roles_binary": LOGISTIC_L1, "roles_weighted": LOGISTIC_L1, "first_blood": LOGISTIC_L1,
     "stacking": LOGISTIC_L1, "leads": LOGISTIC_L1,
 }
-SPECS = {"logistic_l2": LOGISTIC_L2, "logistic_l1": LOGISTIC_L1, "random_forest": models.FOREST_150}
+SPECS = {"logistic_l2": LOGISTIC_L2, "logistic_l1": LOGISTIC_L1, "random_forest": models.FOREST_150,
+         "gradient_boosting": models.BOOSTING}
 
 # Search grids of the tuning study (tree depths above the engine's cap act as unlimited).
 FOREST_GRID = {

@@ -88,6 +88,11 @@ def horizon_slice(spark: SparkSession, data_dir: str, horizon: int = 600) -> Dat
     return timeline.horizon_slice(_t(spark, data_dir).raw("player_time"), horizon)
 
 
+def select_metric(spark: SparkSession, data_dir: str, metric: str = "gold") -> DataFrame:
+    """One metric family of the distinct timeline rows."""
+    return timeline.select_metric(_t(spark, data_dir).player_time, metric)
+
+
 def timeline_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per match, slot and tick."""
     return timeline.timeline_long(_t(spark, data_dir).player_time)

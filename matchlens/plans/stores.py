@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from matchlens.operators import games, players, roles, timeline
 from matchlens.plans import reports
 from matchlens.session import fresh_dir, job_dir
-from matchlens.sources import loader
+from matchlens.sources import csv, loader
 from matchlens.sources.schemas import timeline_columns
 from matchlens.sources.tables import MatchTables
 
@@ -52,6 +52,14 @@ def horizon_slice_export(spark: SparkSession, data_dir: str, horizon: int = 600)
     )
 
 
+def sink_csv(spark: SparkSession, data_dir: str, horizon: int = 600) -> DataFrame:
+    """Export the distinct ticks at or before ``horizon`` as headed CSV and read them back."""
+    path = fresh_dir(spark, "csv", "horizon_slice")
+    t = MatchTables(spark, data_dir)
+    csv.write_csv_table(timeline.horizon_slice(t.raw("player_time"), horizon), path)
+    return csv.read_csv_table(spark, path, "player_time")
+
+
 def match_features_by_horizon(t: MatchTables, horizons: Sequence[int]) -> DataFrame:
     """Picks plus peaks for every match at every horizon (null peaks without ticks)."""
     spine = games.match_spine(t.games)
