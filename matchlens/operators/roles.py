@@ -235,7 +235,12 @@ def gold_lead(rg: DataFrame) -> DataFrame:
 
 
 def lead_interactions(gold: DataFrame, carry: DataFrame) -> DataFrame:
-    """mr, md as the study defines them, and the Dire-consistent md_dire."""
+    """mr and md (richest-player flag times each Carry lead flag), and the Dire-consistent md_dire.
+
+    ``md`` pairs Radiant holding the richest player with Dire's Carry leading, kept
+    in that form for continuity of the feature block; ``md_dire`` pairs Dire
+    holding the richest player with Dire's Carry leading.
+    """
     j = gold.join(carry, "match_id", "inner")
     c = F.col("max_gold_comparison")
     return j.select(

@@ -1,4 +1,4 @@
-"""Model experiments of the study as Spark jobs taking ``(spark, data_dir)``.
+"""Outcome-prediction experiments as Spark jobs taking ``(spark, data_dir)``.
 
 All experiments share one seeded split of the labelled matches and folds
 drawn by ``stratified_folds``, so scores are comparable across feature sets,
@@ -20,7 +20,7 @@ from matchlens.session import fresh_dir
 from matchlens.sources.schemas import timeline_columns
 from matchlens.sources.tables import MatchTables
 
-# Feature set and model pairings the study scored.
+# Feature set and model pairings compared by compare_feature_sets.
 PAIRINGS = (
     ("picks", "logistic_l2"), ("picks", "random_forest"), ("picks", "knn"),
     ("peaks", "logistic_l2"), ("peaks", "random_forest"),
@@ -38,7 +38,7 @@ HOLDOUT_MODEL = {
 SPECS = {"logistic_l2": LOGISTIC_L2, "logistic_l1": LOGISTIC_L1, "random_forest": models.FOREST_150,
          "gradient_boosting": models.BOOSTING}
 
-# Search grids of the tuning study (tree depths above the engine's cap act as unlimited).
+# Full search grids per model family (tree depths above the engine's cap act as unlimited).
 FOREST_GRID = {
     "num_trees": [300], "max_depth": [40, 60, 80, 100, 120, 150, 200, 300, 400, 500, 600],
     "feature_share": ["all", "0.9", "0.8"],
@@ -48,7 +48,7 @@ BOOSTING_GRID = {
     "max_depth": [4, 6, 8], "feature_share": ["all", "0.9", "0.8"],
 }
 LOGISTIC_GRID = {"penalty": ["l1", "l2"], "C": [1, 2, 5, 10, 20, 50, 100]}
-STUDY_GRIDS = {"forest": FOREST_GRID, "boosting": BOOSTING_GRID, "logistic": LOGISTIC_GRID}
+FULL_GRIDS = {"forest": FOREST_GRID, "boosting": BOOSTING_GRID, "logistic": LOGISTIC_GRID}
 # The full boosting grid is 180 candidates x 8 folds of up to 300 MLlib boosting
 # stages; the routine run tries a slice of it (every candidate inside the grid).
 ROUTINE_BOOSTING_GRID = {

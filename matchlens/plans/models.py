@@ -1,6 +1,6 @@
 """Splits, folds, MLlib classifiers and cross-validated scoring.
 
-Models follow the study's definitions: logistic regression minimises the
+Logistic regression is defined on summed losses: it minimises the
 summed log loss plus ||w||^2 / (2C) or ||w||_1 / C with an unpenalised
 intercept, which is MLlib's mean-loss objective with ``regParam = 1 / (C n)``
 over the n rows of the fit. Fold fits run in parallel driver threads; each fit

@@ -194,7 +194,7 @@ def test_carry_and_gold_leads(spark):
     assert rows(roles.gold_lead(rg), "match_id") == [(1, 1), (2, 0), (3, 0)]
 
 
-def test_lead_interactions_keep_the_study_definition(spark):
+def test_lead_interactions_md_and_md_dire(spark):
     gold = spark.createDataFrame([(1, 1), (2, 0), (3, None)], "match_id long, max_gold_comparison int")
     carry = spark.createDataFrame([(1, 0, 0, 1), (2, 0, 0, 1), (3, 1, 1, 0)],
                                   "match_id long, carry_status int, radiant_lead int, dire_lead int")
