@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,11 @@ def work_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
+    if sc.master.startswith("local"):
+        # A single-machine session: its own temporary folder is reachable by every task.
+        root = tempfile.mkdtemp(prefix="run-")
+        sc.setCheckpointDir(root)
+        return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     raise RuntimeError(
         f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
     )
