@@ -11,10 +11,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.operators import games, players, roles, timeline
+from matchlens.operators import games, pages, players, roles, timeline
 from matchlens.plans import reports
 from matchlens.session import fresh_dir, job_dir
 from matchlens.sources import csv, loader
@@ -33,6 +34,72 @@ def write_partitions(df: DataFrame, path: str, partition: str) -> None:
      .partitionBy(partition).parquet(path))
 
 
+MATCH_BUCKETS = 64
+
+
+def _match_bucket() -> F.Column:
+    return F.pmod(F.xxhash64(F.col("match_id")), F.lit(MATCH_BUCKETS)).cast("int")
+
+
+def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def merge_latest_records(spark: SparkSession, path: str, records: DataFrame) -> None:
+    """Merge match records into the match table at ``path``, keeping each match's latest.
+
+    The table is partitioned by a hash bucket of ``match_id``. Only buckets that
+    receive records are read, merged (latest ``ingested_at`` wins, whichever
+    side it comes from), checkpointed and rewritten; other buckets stay as they are.
+    """
+    incoming = games.latest_records(records).withColumn("bucket", _match_bucket())
+    current = _existing(spark, path)
+    if current is None:
+        merged = incoming
+    else:
+        touched = incoming.select("bucket").distinct()
+        old = current.join(touched, "bucket", "left_semi").select(*incoming.columns)
+        cols = [c for c in incoming.columns if c != "bucket"]
+        merged = games.latest_records(old.drop("bucket").unionByName(incoming.drop("bucket"))) \
+            .select(*cols).withColumn("bucket", _match_bucket()).checkpoint()
+    write_partitions(merged, path, "bucket")
+
+
+def games_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the match records into a match table keyed by match_id and return the table."""
+    path = fresh_dir(spark, "match_table")
+    merge_latest_records(spark, path, MatchTables(spark, data_dir).games)
+    return spark.read.parquet(path).drop("bucket")
+
+
+def validate_player_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timeline quality report per match; rows of matches with falling counters are set aside.
+
+    The report and the set-aside rows are written below the work folder; the
+    report is returned.
+    """
+    root = fresh_dir(spark, "timeline_checks")
+    raw = MatchTables(spark, data_dir).raw("player_time")
+    timeline.validate_player_time(raw).write.parquet(f"{root}/report")
+    report = spark.read.parquet(f"{root}/report")
+    timeline.rows_with_counter_drops(raw, report).write.parquet(f"{root}/review")
+    return report
+
+
+def roles_by_hero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role list per hero link; links without a parsed page are written to a report table."""
+    root = fresh_dir(spark, "hero_roles")
+    t = MatchTables(spark, data_dir)
+    hp = t.hero_pages
+    links, parsed = pages.page_links(hp), pages.page_roles(hp)
+    pages.pending_links(links, parsed).write.parquet(f"{root}/pending_links")
+    pages.roles_by_hero(links, parsed, t.heroes).write.parquet(f"{root}/roles")
+    return spark.read.parquet(f"{root}/roles")
+
+
 def load_match_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the nine raw tables into clean and quarantine tables; counts per table."""
     return loader.load_match_tables(spark, data_dir, fresh_dir(spark, "loads"))

@@ -8,7 +8,7 @@ from matchlens.plans.sql_files import sql_names, sql_text
 
 
 def job(name):
-    return getattr(reports, name, None) or getattr(stores, name)
+    return getattr(stores, name, None) or getattr(reports, name)
 
 
 @pytest.fixture(scope="module")
