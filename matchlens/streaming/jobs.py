@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlens.operators import objectives, timeline
+from matchlens.plans.stores import merge_latest_records
 from matchlens.session import fresh_dir
 from matchlens.sources.schemas import SCHEMAS, timeline_columns
 from matchlens.streaming import changelog
@@ -74,16 +75,6 @@ def first_blood_stream(stream: DataFrame) -> DataFrame:
     return objectives.earliest_first_blood(objectives.first_blood_events(stream))
 
 
-def latest_games_stream(stream: DataFrame) -> DataFrame:
-    """Latest record per match; an older record never replaces a newer one."""
-    cols = stream.columns
-    return (
-        stream.groupBy("match_id")
-        .agg(F.max_by(F.struct(*cols), F.col("ingested_at")).alias("r"))
-        .select(*[F.col(f"r.{c}").alias(c) for c in cols])
-    )
-
-
 def _run(spark: SparkSession, stream: DataFrame, paths: StreamPaths, columns: list[str]) -> DataFrame:
     changelog.use_disk_state(spark)
     query = run_update(stream, paths)
@@ -114,9 +105,35 @@ def streaming_first_blood(spark: SparkSession, data_dir: str, paths: StreamPaths
     return _run(spark, stream, paths, FIRST_BLOOD_COLUMNS)
 
 
+def merge_batches(spark: SparkSession, path: str):
+    """foreachBatch function merging each micro-batch into the match table at ``path``.
+
+    Merging keeps the latest ingested record per match, so replaying a batch
+    after a failure leaves the same table.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_latest_records(spark, path, batch)
+
+    return merge
+
+
 def streaming_games_upsert(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None,
                            file_name: str | None = "games.parquet") -> DataFrame:
-    """Stream match records into the latest record per match; returns the current table."""
+    """Stream match records and merge each batch into a match table keyed by match_id.
+
+    The table itself holds the state (latest record per match), so the stream
+    keeps no per-match state of its own; progress is in the checkpoint folder.
+    """
     paths = paths or StreamPaths.fresh(spark, "games")
-    stream = latest_games_stream(read_stream(spark, data_dir, "games", file_name))
-    return _run(spark, stream, paths, GAMES_COLUMNS)
+    stream = read_stream(spark, data_dir, "games", file_name)
+    query = (
+        stream.writeStream.outputMode("append")
+        .option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(merge_batches(spark, paths.table))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+    return spark.read.parquet(paths.table).select(*GAMES_COLUMNS)
