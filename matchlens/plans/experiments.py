@@ -173,7 +173,7 @@ def knn_classify_approx(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     """Approximate five-nearest-neighbour vote on hero picks for every test match."""
     train, test = _knn_inputs(_t(spark, data_dir), seed)
     train, _ = models.cached(train)
-    return knn.knn_approx(spark, train, test)
+    return knn.knn_sorted_approx(spark, train, test)
 
 
 def _knn_fold_predictions(spark: SparkSession, t: MatchTables, folds: DataFrame, k: int) -> DataFrame:
