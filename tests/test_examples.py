@@ -253,3 +253,18 @@ def test_label_balance_shares_sum_to_one(spark):
     labelled = spark.createDataFrame([(1, 1), (2, 0), (3, 1)], "match_id long, label int")
     got = {r["radiant_win"]: (r["matches"], r["share"]) for r in games.label_balance(labelled).collect()}
     assert got[True][0] == 2 and math.isclose(got[True][1] + got[False][1], 1.0)
+
+
+def test_timeline_checks_and_review_rows(spark):
+    pt = table(spark, "player_time", [
+        tick(1, 0, lh_t_0=5, xp_t_0=10), tick(1, 60, lh_t_0=4, xp_t_0=20),
+        tick(1, 60, lh_t_0=4, xp_t_0=20), tick(1, 130, lh_t_0=6, xp_t_0=15),
+        tick(2, 0, gold_t_1=1), tick(2, 45, gold_t_1=2), tick(2, 90, gold_t_1=3),
+    ])
+    report = {r["match_id"]: tuple(r)[1:] for r in timeline.validate_player_time(pt, block_seconds=60).collect()}
+    # ticks, repeats, empty slots, lh drops, xp drops, off-grid ticks (last excluded), last time
+    assert report[1] == (3, 1, 9, 1, 1, 0, 130)
+    assert report[2] == (3, 0, 9, 0, 0, 1, 90)
+    flagged = timeline.rows_with_counter_drops(pt, timeline.validate_player_time(pt))
+    assert {r["match_id"] for r in flagged.collect()} == {1}
+    assert flagged.count() == 4
