@@ -155,14 +155,16 @@ def with_previous_tick(df: DataFrame, cols: Sequence[str], key: str = "match_id"
         "*",
         *[F.lag(c).over(w).alias(f"_in_{c}") for c in cols],
         (F.row_number().over(w) == 1).alias("_first"),
+        F.lead(time).over(w).isNull().alias("_last"),
     )
-    tails = staged.groupBy(key, "_blk").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(time)).alias("_tail")
+    # Each block's last tick, read from the same windowed rows (no extra aggregate).
+    tails = within.where(F.col("_last")).select(
+        key, "_blk", F.struct(*[F.col(c) for c in cols]).alias("_tail")
     )
     tw = Window.partitionBy(key).orderBy("_blk")
     carried = tails.select(key, "_blk", F.lag("_tail").over(tw).alias("_carry"))
     joined = within.join(carried, [key, "_blk"], "left")
-    out = joined.select(
+    return joined.select(
         *df.columns,
         *[
             F.when(F.col("_first"), F.col(f"_carry.{c}")).otherwise(F.col(f"_in_{c}"))
@@ -170,7 +172,6 @@ def with_previous_tick(df: DataFrame, cols: Sequence[str], key: str = "match_id"
             for c in cols
         ],
     )
-    return out
 
 
 def gold_deltas(player_time: DataFrame) -> DataFrame:
