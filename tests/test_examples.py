@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from matchlens.functions.names import clean_name, corrected_hero_id, name_slug, url_slug
 from matchlens.operators import fights, games, heroes, objectives, pages, players, roles, timeline

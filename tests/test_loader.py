@@ -1,7 +1,6 @@
 """Validating loader, schema checks and CSV round trip."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from matchlens.sources import csv, loader
 from matchlens.sources.tables import SchemaMismatch, conform
