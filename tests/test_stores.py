@@ -27,3 +27,20 @@ def test_merge_keeps_latest_record_across_loads(spark, scratch):
     cols = expected.columns
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, expected.collect()))
     assert got.count() == 3
+
+
+def test_rebuilding_a_horizon_replaces_only_its_rows(spark, odd_dir):
+    import pytest
+    from pyspark.sql import functions as F
+
+    if odd_dir is None:
+        pytest.skip("odd folder not present")
+    first = {r["horizon"]: r["matches"] for r in stores.match_feature_store(spark, odd_dir, [60, 120]).collect()}
+    again = {r["horizon"]: r["matches"] for r in stores.match_feature_store(spark, odd_dir, [60]).collect()}
+    assert again[60] == first[60]
+    stored = spark.read.parquet(stores.store_dir(spark, "match_features", odd_dir))
+    counts = {r["horizon"]: r["count"] for r in stored.groupBy("horizon").count().collect()}
+    assert counts[60] == first[60] and counts[120] == first[120]
+    a = stores.horizon_slice_export(spark, odd_dir).agg(F.sum("ticks")).collect()[0][0]
+    b = stores.horizon_slice_export(spark, odd_dir).agg(F.sum("ticks")).collect()[0][0]
+    assert a == b
