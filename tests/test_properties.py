@@ -113,3 +113,21 @@ def test_timeline_long_count_law(spark):
     long = timeline.timeline_long(df)
     assert sorted((r["times"], r["player_slot"]) for r in long.collect()) == [(0, 0), (0, 129)]
     assert set(SLOTS) >= {r["player_slot"] for r in long.collect()}
+
+
+def test_pick_flags_never_exceed_side_size(spark, data_dir):
+    from matchlens.plans import reports
+    from matchlens.sources.tables import MatchTables
+
+    sel = reports.hero_selection(spark, data_dir)
+    sizes = MatchTables(spark, data_dir).players.groupBy("match_id").agg(
+        F.count(F.when(F.col("player_slot") < 50, 1)).alias("r"),
+        F.count(F.when(F.col("player_slot") >= 50, 1)).alias("d"),
+    )
+    total = lambda c: F.aggregate(c, F.lit(0), lambda a, x: a + x)
+    bad = sel.join(sizes, "match_id", "left").where(
+        (total(F.col("radiant_picks")) > F.coalesce(F.col("r"), F.lit(0)))
+        | (total(F.col("dire_picks")) > F.coalesce(F.col("d"), F.lit(0)))
+    )
+    assert bad.count() == 0
+    assert sel.select(F.size("radiant_picks").alias("n")).distinct().collect()[0]["n"] == 112
