@@ -37,7 +37,12 @@ def current_table(spark: SparkSession, path: str, key: Sequence[str], columns: S
 
 
 def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, snapshotted to the checkpoint)."""
+    """Keep streaming state in RocksDB (on local disk, snapshotted to the checkpoint).
+
+    Files grow as needed: with preallocation each state partition would take
+    megabytes of local disk however little it holds.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     if "RocksDB" not in (spark.conf.get(key, "") or ""):
         spark.conf.set(key, STATE_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
