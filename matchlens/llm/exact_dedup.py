@@ -71,13 +71,13 @@ class DigestIndex:
         return self.spark.read.parquet(f"{self.root}/groups").groupBy("digest").agg(
             F.max("keeper").alias("keeper"), F.max("group_size").alias("group_size"))
 
-    def collisions(self, docs: DataFrame) -> DataFrame:
-        """Digests whose texts are not all the same, found by comparing the full texts of hits.
+    def collisions(self, docs: DataFrame, groups: DataFrame) -> DataFrame:
+        """Digests in ``groups`` whose texts are not all the same, found by comparing the full texts of hits.
 
         Texts are compared while they are aggregated, before and after the
         shuffle, so a very large group of copies never meets in one task.
         """
-        hits = self.groups().where(F.col("group_size") > 1)
+        hits = groups.where(F.col("group_size") > 1)
         slots = hits.select(_slot(F.col("digest")).alias("slot")).distinct()
         texts = docs.select(self.digest(body()).alias("digest"), body().alias("text"))
         suspects = texts.withColumn("slot", _slot(F.col("digest"))).join(F.broadcast(slots), "slot", "left_semi")
@@ -96,10 +96,11 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, index: DigestIndex |
     """
     index = index or DigestIndex(spark)
     index.add(docs)
-    groups = index.groups().select(
+    # Stored before the join, so that Spark can split the rows of a very frequent text.
+    groups = stored(spark, index.groups(), "digest_groups").select(
         "digest", F.col("keeper.doc_id").alias("keep_id"), F.col("keeper.locator").alias("locator"), "group_size")
     found = index.digests().select("doc_id", "digest").join(groups, "digest")
-    clashes = stored(spark, index.collisions(docs), "digest_collisions")
+    clashes = stored(spark, index.collisions(docs, groups), "digest_collisions")
     if not clashes.isEmpty():
         texts = docs.select("doc_id", index.digest(body()).alias("digest"), body().alias("text")).distinct()
         texts = texts.join(clashes, "digest", "left_semi")
