@@ -18,6 +18,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -33,23 +34,49 @@ END_OF_TEXT = 1
 VOCABULARY = "word_bpe_49k.json"
 # Open windows held by a task (at most WINDOW ids each) before they are poured together.
 MOST_OPEN = 4096
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED = 64
+# Marks that the tokenizer always separates from a word before them (no apostrophe: 's and the like are one piece).
+MARKS = ".,;:!?*#$%&|\"()[]{}"
 ID_BYTES = 4
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
                 "sequence_id long, offset long")
 
 
+def _byte_letters() -> dict[int, str]:
+    """The printable character that byte-level vocabularies use for each byte."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return {byte: chr(byte if byte in printable else next(others)) for byte in range(256)}
+
+
 class WordIds(dict):
-    """Token ids, as little-endian bytes, of text between blanks; ids never span white space."""
+    """Token ids, as little-endian bytes, of text between blanks; ids never span white space.
+
+    A word of lower-case letters in normal form is what the tokenizer's own
+    preparation would make of it, so it goes straight to the vocabulary.
+    """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.letters = _byte_letters()
+
+    def _ids(self, word: str) -> bytes:
+        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+            spelled = word.encode().decode("latin-1").translate(self.letters)
+            ids = [token.id for token in self.tokenizer.model.tokenize(spelled)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        core = word.rstrip(MARKS)
+        if core != word and core[-1:].isalpha():
+            ids = self[core] + self[word[len(core):]]
+        else:
+            ids = self._ids(word)
         if len(word) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
@@ -64,7 +91,12 @@ def _word_ids(path: str) -> WordIds:
 
 def encode(text: str | None, path: str) -> bytes:
     """All token ids of the text and the closing id, as little-endian 32-bit numbers."""
-    pieces = (text or "").replace("\n", " ").split(" ")
+    text = text or ""
+    lower = text.lower()
+    # Lower-casing first saves repeated work; it gives the same ids except for the final sigma and unusual forms.
+    if text.isascii() or ("\u03a3" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower)):
+        text = lower if "<|" not in text else text
+    pieces = text.replace("\n", " ").split(" ")
     return b"".join(map(_word_ids(path).__getitem__, pieces)) + END_OF_TEXT.to_bytes(ID_BYTES, "little")
 
 
