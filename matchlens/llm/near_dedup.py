@@ -6,10 +6,13 @@ hash table, so ``BANDS`` + ``BANDS`` bands serve ``BANDS`` x ``BANDS`` tables
 and the number of minhashes falls to about a square root of what independent
 tables need.
 
-Texts with the same shingles are one node. Nodes that share a table key are
-candidates, first each with the least and the greatest of its table row, which
-keeps large groups linear. Rows whose nodes are then still apart are compared
-in full. A link counts only when the full shingle sets confirm it.
+Texts with the same shingles are one node, and the nodes that share a table key
+are candidates. Each is compared with its table row's pivots only, which keeps
+large groups linear: the node that shares most keys with others (the original
+of many edited copies, say), and the most sharing one that is not yet linked to
+it. Rounds follow, with new pivots in every row that is still divided, until a
+round finds no more links. A link counts only when the full shingle sets
+confirm it.
 """
 
 from __future__ import annotations
@@ -98,9 +101,18 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: int) -
         .mapInPandas(_confirm(size, similarity), "a long, b long")
 
 
-def _pairs(rows: DataFrame, other: str) -> DataFrame:
-    return rows.where(F.col("node") != F.col(other)).select(
-        F.least("node", other).alias("a"), F.greatest("node", other).alias("b"))
+def _pivot_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of every node and the two pivots of its table row, where these are in other groups.
+
+    ``rows`` has key, node, shared (how many nodes it meets over all tables) and group.
+    """
+    foremost = F.max(F.struct("shared", "node", "group"))
+    first = rows.groupBy("key").agg(foremost.alias("first"))
+    divided = rows.join(first, "key")
+    second = divided.where(F.col("group") != F.col("first.group")).groupBy("key").agg(foremost.alias("second"))
+    facing = divided.join(second, "key").select("node", "group", F.explode(F.array("first", "second")).alias("pivot")) \
+        .where(F.col("group") != F.col("pivot.group"))
+    return facing.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
 
 
 def _table_keys(bands: Column) -> Column:
@@ -126,26 +138,21 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE
     members = stored(spark, sets.select("doc_id", "content").join(same, "content").select("doc_id", "node"), "equal_sets")
     nodes = sets.join(members.where(F.col("doc_id") == F.col("node")).select("doc_id").distinct(), "doc_id", "left_semi")
     keys = nodes.select(F.explode(_table_keys(F.col("bands"))).alias("key"), F.col("doc_id").alias("node"))
-    rows = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("greatest")) \
-        .where(F.col("least") != F.col("greatest"))
-    shared = stored(spark, keys.join(rows, "key"), "table_rows")
-
-    near_ends = stored(spark, _pairs(shared, "least").unionByName(_pairs(shared, "greatest")).distinct(), "row_ends")
-    links = stored(spark, _confirmed(near_ends, texts, shingle, similarity), "near_links")
-    grouped = components(spark, links)
-
-    # Nodes of a table row that are still in different groups are compared one by one.
-    labelled = shared.select("key", "node").join(grouped.withColumnRenamed("id", "node"), "node", "left") \
-        .select("key", "node", F.coalesce("component_id", "node").alias("group"))
-    mixed = labelled.groupBy("key").agg(F.min("group").alias("main"), F.max("group").alias("last")) \
-        .where(F.col("main") != F.col("last")).select("key", "main")
-    apart = stored(spark, labelled.join(mixed, "key"), "mixed_rows")
-    others = apart.select("key", F.col("node").alias("other"), F.col("group").alias("other_group"))
-    left = apart.where(F.col("group") != F.col("main")).join(others, "key").where(F.col("group") != F.col("other_group"))
-    more = stored(spark, _confirmed(
-        _pairs(left, "other").distinct().join(near_ends, ["a", "b"], "left_anti"), texts, shingle, similarity), "late_links")
-    if not more.isEmpty():
-        grouped = components(spark, links.unionByName(more))
+    rows = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
+    rows = stored(spark, keys.join(rows, "key"), "table_rows")
+    rows = rows.join(rows.groupBy("node").agg(F.sum("size").alias("shared")), "node").drop("size")
+
+    grouped = spark.createDataFrame([], "id long, component_id long")
+    links = tried = spark.createDataFrame([], "a long, b long")
+    while True:
+        now = rows.join(grouped.withColumnRenamed("id", "node"), "node", "left") \
+            .select("key", "node", "shared", F.coalesce("component_id", "node").alias("group"))
+        pairs = stored(spark, _pivot_pairs(now).join(tried, ["a", "b"], "left_anti"), "candidate_pairs")
+        found = stored(spark, _confirmed(pairs, texts, shingle, similarity), "near_links")
+        if found.isEmpty():
+            break
+        links, tried = links.unionByName(found), tried.unionByName(pairs)
+        grouped = components(spark, links)
 
     found = members.join(grouped.withColumnRenamed("id", "node"), "node", "left") \
         .groupBy("doc_id").agg(F.min(F.coalesce("component_id", "node")).alias("component_id"))
