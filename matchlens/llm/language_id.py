@@ -145,7 +145,7 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> L
     typical = F.filter("in_languages", lambda r: (r["rate"] >= LEAST_RATE) & (r["rate"] >= LEAST_SHARE_OF_TOP * F.col("top")))
     mask = F.aggregate(typical, F.lit(0).cast("long"), lambda acc, r: acc.bitwiseOR(
         F.get(F.array(*[F.lit(1 << bit if bit < 63 else -(1 << 63)).cast("long") for bit in range(len(languages))]), r["bit"])))
-    learned = per_gram.where(F.col("top") >= LEAST_RATE).select("gram", mask.alias("mask")).toPandas()
+    learned = per_gram.where(F.col("top") >= LEAST_RATE).select("gram", mask.alias("mask")).toArrow().to_pandas()
     masks = learned["mask"].to_numpy(np.int64).view(np.uint64).astype(width)
     for slot in _slots(learned["gram"].to_numpy().astype(np.uint32)):
         np.bitwise_or.at(rows, slot, masks)

@@ -101,7 +101,7 @@ def calibrate(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None
         pooled[d] = lambda c, named=named: F.when(c.isin(named), c).otherwise(F.lit(REST))
     # At most MOST_VALUES + 1 values per dimension are left, so the cells fit on the driver.
     cells = sizes.groupBy(*[pooled[d](F.col(d)).alias(d) for d in DIMENSIONS]) \
-        .agg(F.sum("tokens").alias("tokens")).toPandas()
+        .agg(F.sum("tokens").alias("tokens")).toArrow().to_pandas()
     targets = targets or {d: tempered(cells.groupby(d)["tokens"].sum()) for d in DIMENSIONS}
     factors = rake(cells, targets)
     factor = np.prod([cells[d].map(factors[d]).to_numpy(float) for d in DIMENSIONS], axis=0)

@@ -202,7 +202,7 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, similarity: float = SI
                             F.lit(True).alias("kept"))
     draw = F.pmod(F.xxhash64("node"), F.lit(1_000_000)) / 1_000_000
     sample = same.where((draw <= SAMPLE / total) | (F.col("node") == F.lit(same.agg(F.min("node")).first()[0])))
-    shared = spark.sparkContext.broadcast(Quantiser.fit(_matrix(sample.select("unit").toPandas()["unit"]), total))
+    shared = spark.sparkContext.broadcast(Quantiser.fit(_matrix(sample.select("unit").toArrow().to_pandas()["unit"]), total))
 
     @F.pandas_udf("int")
     def list_of(unit: pd.Series) -> pd.Series:
