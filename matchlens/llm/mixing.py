@@ -59,7 +59,8 @@ def tempered(present: pd.Series, power: float = TEMPER) -> dict[str, float]:
 def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]]) -> dict[str, dict[str, float]]:
     """One factor per value such that the weighted tokens meet the targets of every dimension.
 
-    Targets of values that have no tokens are shared out among the others.
+    Targets of values that have no tokens are shared out among the others; without
+    any tokens all factors are 1.
     """
     codes, factors, shares, values = {}, {}, {}, {}
     for d in DIMENSIONS:
@@ -68,7 +69,7 @@ def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]]) -> dic
         shares[d] = wanted / wanted.sum() if wanted.sum() else wanted
         factors[d] = np.ones(len(values[d]))
     size = cells["tokens"].to_numpy(float)
-    for _ in range(ROUNDS):
+    for _ in range(ROUNDS if size.sum() else 0):
         error = 0.0
         for d in DIMENSIONS:
             weight = size * np.prod([factors[x][codes[x]] for x in DIMENSIONS], axis=0)
