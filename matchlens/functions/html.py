@@ -7,6 +7,8 @@ or bare attribute values in any order, inner tags inside the role paragraph).
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,19 +23,12 @@ _HREF_VALUE = r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))"""
 
 # The first <p ...> element whose id attribute is heroBioRoles, with its content.
 _ROLES_PARAGRAPH = (
-    r"""(?is)<p\s[^>]*?\bid\s*=\s*(?:"heroBioRoles"|'heroBioRoles'|heroBioRoles(?=[\s>/]))"""
+    r"""(?is)<p(?=\s)[^>]*?\sid\s*=\s*(?:"heroBioRoles"|'heroBioRoles'|heroBioRoles(?=[\s>/]))"""
     r"""[^>]*>(.*?)</p\s*>"""
 )
 
-# Named entities decoded in role text, with their characters.
-NAMED_ENTITIES = {
-    "&nbsp;": " ",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&apos;": "'",
-    "&#39;": "'",
-}
+# Characters of the named entities; a no-break space is read as itself.
+NAMED_ENTITIES = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'", "nbsp": '\xa0'}
 
 
 def _attribute(tag: Column, pattern: str) -> Column:
@@ -73,25 +68,19 @@ def roles_paragraph(html: str | Column) -> Column:
 
 
 def decode_entities(text: str | Column) -> Column:
-    """Decode the common named and numeric HTML entities, '&amp;' last."""
-    out = col_(text)
-    for entity, char in NAMED_ENTITIES.items():
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    out = _decode_numeric(out)
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
-
-
-def _decode_numeric(text: Column) -> Column:
-    """Decode decimal and hexadecimal character references (&#NN; and &#xNN;)."""
-    pattern = r"&#([xX]?)([0-9a-fA-F]+);"
+    """Decode named and numeric character references, each once; unknown ones stay as they are."""
+    text = col_(text)
+    pattern = r"&(?:#([0-9]{1,7})|#[xX]([0-9a-fA-F]{1,6})|([0-9A-Za-z]+));"
     pieces = F.split(text, pattern, -1)
     refs = F.regexp_extract_all(text, F.lit(pattern), 0)
+    names = F.create_map(*[F.lit(x) for pair in NAMED_ENTITIES.items() for x in pair])
 
     def char_of(ref: Column) -> Column:
-        body = F.regexp_extract(ref, pattern, 2)
-        is_hex = F.regexp_extract(ref, pattern, 1) != ""
-        code = F.when(is_hex, F.conv(body, 16, 10)).otherwise(body).cast("int")
-        return F.coalesce(F.chr(code), ref)
+        decimal, hexadecimal, name = (F.regexp_extract(ref, pattern, i) for i in (1, 2, 3))
+        code = F.when(hexadecimal != "", F.conv(hexadecimal, 16, 10)).when(decimal != "", decimal).cast("int")
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        char = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code)), 8, "0")), "UTF-32")
+        return F.coalesce(char, F.try_element_at(names, name), ref)
 
     # Interleave the text pieces with the decoded characters.
     decoded = F.transform(refs, char_of)
