@@ -6,6 +6,8 @@ their declared schemas and returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -385,3 +387,24 @@ def richest_player_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_match.groupBy("max_gold_comparison").agg(
         F.count(F.lit(1)).alias("matches"), F.sum("label").cast("bigint").alias("radiant_wins")
     )
+
+
+def comeback_rate(spark: SparkSession, data_dir: str,
+                  horizons: Sequence[int] = timeline.DEFAULT_HORIZONS) -> DataFrame:
+    """How often the side behind in team gold still wins, at each horizon.
+
+    Counts labelled matches with a tick at the horizon and a known lead. A level
+    match has no side behind. Every horizon has a row, also without matches.
+    """
+    t = MatchTables(spark, data_dir)
+    gold = timeline.select_metric(t.raw("player_time"), "gold").where(F.col("times").isin(list(horizons)))
+    leads = (timeline.gold_lead_curve(gold.distinct()).where(F.col("gold_lead").isNotNull())
+             .join(labelled_matches(t), "match_id"))
+    behind_won = F.when(F.col("label") == 1, F.col("gold_lead") < 0).otherwise(F.col("gold_lead") > 0)
+    counts = leads.groupBy(F.col("times").alias("horizon")).agg(
+        F.count(F.lit(1)).alias("matches"), F.count(F.when(F.col("gold_lead") == 0, 1)).alias("level"),
+        F.count(F.when(behind_won, 1)).alias("comebacks"))
+    every = spark.createDataFrame([(int(h),) for h in horizons], "horizon int")
+    filled = every.join(counts, "horizon", "left").na.fill(0, ["matches", "level", "comebacks"])
+    decided = F.col("matches") - F.col("level")
+    return filled.withColumn("comeback_rate", F.when(decided > 0, F.col("comebacks") / decided))
