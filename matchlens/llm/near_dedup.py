@@ -7,12 +7,15 @@ and the number of minhashes falls to about a square root of what independent
 tables need.
 
 Texts with the same shingles are one node, and the nodes that share a table key
-are candidates. Each is compared with its table row's pivots only, which keeps
-large groups linear: the node that shares most keys with others (the original
-of many edited copies, say), and the most sharing one that is not yet linked to
-it. Rounds follow, with new pivots in every row that is still divided, until a
-round finds no more links. A link counts only when the full shingle sets
-confirm it.
+are candidates. Each is first compared with its table row's pivots only: the
+node that shares most keys with others (the original of many edited copies,
+say), and the most sharing one that is not yet linked to it. Rounds follow, with
+new pivots in every row that is still divided, until a round finds no more
+links. By then nearly every row is one group and is done. In the others, the
+nodes outside the row's largest group are compared with all nodes of other
+groups, so no candidate that could join two groups is left out, and large groups
+are never compared within themselves. A link counts only when the full shingle
+sets confirm it.
 """
 
 from __future__ import annotations
@@ -101,18 +104,40 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: int) -
         .mapInPandas(_confirm(size, similarity), "a long, b long")
 
 
-def _pivot_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs (a, b) of every node and the two pivots of its table row, where these are in other groups.
+def _facing(node: str, other: str, similarity: int) -> Column:
+    """Whether two nodes are in different groups and near enough in size to be similar."""
+    sizes = [F.col(f"{side}.n_shingles") for side in (node, other)]
+    return (F.col(f"{node}.group") != F.col(f"{other}.group")) & (
+        100 * F.least(*sizes) >= similarity * F.greatest(*sizes))
 
-    ``rows`` has key, node, shared (how many nodes it meets over all tables) and group.
+
+def _pairs(facing: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of the columns member and other."""
+    return facing.select(F.least("member.node", "other.node").alias("a"),
+                         F.greatest("member.node", "other.node").alias("b")).distinct()
+
+
+def _pivot_pairs(rows: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of every node and the two pivots of its table row, where these are in other groups.
+
+    ``rows`` has key and member: shared (how many nodes it meets over all tables), node, n_shingles and group.
     """
-    foremost = F.max(F.struct("shared", "node", "group"))
-    first = rows.groupBy("key").agg(foremost.alias("first"))
+    first = rows.groupBy("key").agg(F.max("member").alias("first"))
     divided = rows.join(first, "key")
-    second = divided.where(F.col("group") != F.col("first.group")).groupBy("key").agg(foremost.alias("second"))
-    facing = divided.join(second, "key").select("node", "group", F.explode(F.array("first", "second")).alias("pivot")) \
-        .where(F.col("group") != F.col("pivot.group"))
-    return facing.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
+    second = divided.where(F.col("member.group") != F.col("first.group")).groupBy("key").agg(
+        F.max("member").alias("second"))
+    return _pairs(divided.join(second, "key").select("member", F.explode(F.array("first", "second")).alias("other"))
+                  .where(_facing("member", "other", similarity)))
+
+
+def _remaining_pairs(rows: DataFrame, similarity: int) -> DataFrame:
+    """Every pair of nodes that share a table row and are in different groups."""
+    sizes = rows.groupBy("key", F.col("member.group").alias("group")).agg(F.count(F.lit(1)).alias("size"))
+    main = sizes.groupBy("key").agg(F.max_by("group", F.struct("size", "group")).alias("main"),
+                                    F.count(F.lit(1)).alias("groups")).where(F.col("groups") > 1)
+    divided = rows.join(main, "key")
+    outside = divided.where(F.col("member.group") != F.col("main")).select("key", F.col("member").alias("other"))
+    return _pairs(divided.join(outside, "key").where(_facing("member", "other", similarity)))
 
 
 def _table_keys(bands: Column) -> Column:
@@ -137,22 +162,26 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE
     same = sets.groupBy("content").agg(F.min("doc_id").alias("node"))
     members = stored(spark, sets.select("doc_id", "content").join(same, "content").select("doc_id", "node"), "equal_sets")
     nodes = sets.join(members.where(F.col("doc_id") == F.col("node")).select("doc_id").distinct(), "doc_id", "left_semi")
-    keys = nodes.select(F.explode(_table_keys(F.col("bands"))).alias("key"), F.col("doc_id").alias("node"))
+    keys = nodes.select(F.explode(_table_keys(F.col("bands"))).alias("key"), F.col("doc_id").alias("node"), "n_shingles")
     rows = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
     rows = stored(spark, keys.join(rows, "key"), "table_rows")
     rows = rows.join(rows.groupBy("node").agg(F.sum("size").alias("shared")), "node").drop("size")
 
     grouped = spark.createDataFrame([], "id long, component_id long")
     links = tried = spark.createDataFrame([], "a long, b long")
-    while True:
-        now = rows.join(grouped.withColumnRenamed("id", "node"), "node", "left") \
-            .select("key", "node", "shared", F.coalesce("component_id", "node").alias("group"))
-        pairs = stored(spark, _pivot_pairs(now).join(tried, ["a", "b"], "left_anti"), "candidate_pairs")
+    searches = [_pivot_pairs, _remaining_pairs]
+    while searches:
+        member = F.struct("shared", "node", "n_shingles", F.coalesce("component_id", "node").alias("group"))
+        now = rows.join(grouped.withColumnRenamed("id", "node"), "node", "left").select("key", member.alias("member"))
+        pairs = searches[0](now, similarity).join(tried, ["a", "b"], "left_anti")
+        pairs = stored(spark, pairs, "candidate_pairs")
         found = stored(spark, _confirmed(pairs, texts, shingle, similarity), "near_links")
+        tried = tried.unionByName(pairs)
         if found.isEmpty():
-            break
-        links, tried = links.unionByName(found), tried.unionByName(pairs)
-        grouped = components(spark, links)
+            searches.pop(0)
+        else:
+            links = links.unionByName(found)
+            grouped = components(spark, links)
 
     found = members.join(grouped.withColumnRenamed("id", "node"), "node", "left") \
         .groupBy("doc_id").agg(F.min(F.coalesce("component_id", "node")).alias("component_id"))

@@ -126,6 +126,27 @@ def test_near_duplicates(spark, docs, empty):
     assert len(found) == len(rows()) and near_dedup.near_duplicates(spark, empty).count() == 0
 
 
+def test_near_duplicates_equal_brute_force(spark):
+    """Edits of one template that are too far from each other, each with a close copy of its own."""
+    rng = np.random.default_rng(3)
+    template = rng.integers(0, 10_000, 200)
+    texts = []
+    for i in range(160):
+        text, edits = (texts[-1].copy(), 2) if i % 2 else (template.copy(), 5)
+        text[rng.integers(0, 200, edits)] = rng.integers(0, 10_000, edits)
+        texts.append(text)
+    sets = [{tuple(text[i:i + 5]) for i in range(196)} for text in texts]
+    least = list(range(len(sets)))
+    links = [(a, b) for a in least for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    docs = spark.createDataFrame([(i, " ".join(map(str, text))) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = by_id(near_dedup.near_duplicates(spark, docs))
+    assert 1 < len(set(least)) < len(sets)
+    assert [found[i]["component_id"] for i in range(len(sets))] == least
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(300, 16))
