@@ -72,8 +72,8 @@ class Blocks:
     def composition_binary(self) -> DataFrame:
         matrix, vocab = reports.hero_role_matrix(self.t)
         self._vocab = vocab
-        arr = roles.binary_composition_arrays(self.spine, self.t.players, matrix, vocab)
-        long = roles.team_composition_binary(self.spine, self.t.players, matrix, vocab)
+        arr = roles.binary_composition_arrays(self.spine, self.t.picks, matrix, vocab)
+        long = roles.team_composition_binary(self.spine, self.t.picks, matrix, vocab)
         ratio = roles.support_carry_ratio(long, self.spine)
         return arr.join(ratio, "match_id").select(
             "match_id",
@@ -82,7 +82,7 @@ class Blocks:
         )
 
     def composition_weighted(self) -> DataFrame:
-        w = roles.team_composition_weighted(self.spine, self.t.players, self.t.hero_attributes)
+        w = roles.team_composition_weighted(self.spine, self.t.picks, self.t.hero_attributes)
         prod = roles.carry_support_product(w)
         return w.join(prod, "match_id").select(
             "match_id",
@@ -96,7 +96,7 @@ class Blocks:
         return flags.select("match_id", _doubles("radiant_first_blood", "dire_first_blood").alias("v"))
 
     def stacking(self) -> DataFrame:
-        pr = roles.player_roles(self.t.players, self.t.hero_attributes)
+        pr = roles.player_roles(self.t.picks, self.t.hero_attributes)
         st = roles.role_stacking(self.spine, pr)
         return st.select("match_id", _doubles("too_many_of_one_radiant",
                                               "too_many_of_one_dire").alias("v"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.operators import fights, games, heroes, objectives, pages, players, roles, timeline
-from matchlens.sources.tables import MatchTables
+from matchlens.sources.tables import MatchTables, distinct_rows
 
 
 def _t(spark: SparkSession, data_dir: str) -> MatchTables:
@@ -57,7 +57,7 @@ def players_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct player with its side."""
-    return players.assign_team(_t(spark, data_dir).players)
+    return players.assign_team(_t(spark, data_dir).picks)
 
 
 def remap_hero_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def horizon_slice(spark: SparkSession, data_dir: str, horizon: int = 600) -> Dat
 
 def select_metric(spark: SparkSession, data_dir: str, metric: str = "gold") -> DataFrame:
     """One metric family of the distinct timeline rows."""
-    return timeline.select_metric(_t(spark, data_dir).player_time, metric)
+    return distinct_rows(timeline.select_metric(_t(spark, data_dir).raw("player_time"), metric))
 
 
 def timeline_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def sorted_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 
 def gold_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold change since the previous tick, per match, slot and tick."""
-    return timeline.gold_deltas(_t(spark, data_dir).player_time)
+    return timeline.gold_deltas(_t(spark, data_dir).gold_ticks)
 
 
 def gold_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def gold_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_lead_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team gold and Radiant lead at every tick."""
-    return timeline.gold_lead_curve(_t(spark, data_dir).player_time)
+    return timeline.gold_lead_curve(_t(spark, data_dir).gold_ticks)
 
 
 def validate_player_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def gold_vs_match_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak gold at ten minutes against the match mean, per player."""
     t = _t(spark, data_dir)
     pgl = timeline.player_gold_long(timeline.peak_stats(t.raw("player_time")))
-    return roles.gold_vs_match_mean(t.players, pgl)
+    return roles.gold_vs_match_mean(t.picks, pgl)
 
 
 # --- fights and objectives ---------------------------------------------------------
@@ -209,19 +209,19 @@ def hero_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def hero_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick counts and win rates per hero and side."""
     t = _t(spark, data_dir)
-    return heroes.hero_win_rates(labelled_matches(t), t.players, t.heroes)
+    return heroes.hero_win_rates(labelled_matches(t), t.raw("players"), t.heroes)
 
 
 def hero_pair_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win rates of hero pairs on one side."""
     t = _t(spark, data_dir)
-    return heroes.hero_pair_synergy(labelled_matches(t), t.players)
+    return heroes.hero_pair_synergy(labelled_matches(t), t.raw("players"))
 
 
 def hero_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head-to-head records of heroes against enemy heroes."""
     t = _t(spark, data_dir)
-    return heroes.hero_matchups(labelled_matches(t), t.players)
+    return heroes.hero_matchups(labelled_matches(t), t.raw("players"))
 
 
 def url_slug(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,11 +286,11 @@ def primary_role(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's side and primary role."""
     t = _t(spark, data_dir)
-    return roles.player_roles(t.players, t.hero_attributes)
+    return roles.player_roles(t.picks, t.hero_attributes)
 
 
 def weighted_composition(t: MatchTables) -> DataFrame:
-    return roles.team_composition_weighted(spine(t), t.players, t.hero_attributes)
+    return roles.team_composition_weighted(spine(t), t.picks, t.hero_attributes)
 
 
 def team_composition_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +300,7 @@ def team_composition_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_composition(t: MatchTables) -> DataFrame:
     matrix, vocab = hero_role_matrix(t)
-    return roles.team_composition_binary(spine(t), t.players, matrix, vocab)
+    return roles.team_composition_binary(spine(t), t.picks, matrix, vocab)
 
 
 def team_composition_binary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,12 +327,12 @@ def pairwise_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def role_stacking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sides with three or more players sharing a primary role."""
     t = _t(spark, data_dir)
-    return roles.role_stacking(spine(t), roles.player_roles(t.players, t.hero_attributes))
+    return roles.role_stacking(spine(t), roles.player_roles(t.picks, t.hero_attributes))
 
 
 def role_gold_rows(t: MatchTables, horizon: int = 600) -> DataFrame:
     pgl = timeline.player_gold_long(timeline.peak_stats(t.raw("player_time"), horizon))
-    return roles.role_gold(roles.player_roles(t.players, t.hero_attributes), pgl)
+    return roles.role_gold(roles.player_roles(t.picks, t.hero_attributes), pgl)
 
 
 def role_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,7 +371,7 @@ def richest_player_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = _t(spark, data_dir)
     pgl = timeline.player_gold_long(timeline.peak_stats(t.raw("player_time")))
-    joined = t.players.select("match_id", "player_slot").join(pgl, ["match_id", "player_slot"])
+    joined = t.picks.select("match_id", "player_slot").join(pgl, ["match_id", "player_slot"])
     rad = F.col("player_slot") < 50
     maxima = joined.groupBy("match_id").agg(
         F.max(F.when(rad, F.col("max_gold"))).alias("rad_max"),

@@ -2,9 +2,10 @@
 
 ``read_table`` loads one table by name with its declared schema; ``MatchTables``
 bundles the readers for one data folder and hands out the distinct rows each
-operator expects. Repeated rows are dropped with a whole-row distinct: Spark
-combines copies map-side before the shuffle, and hashing every column spreads
-the distinct rows of a very busy match over many tasks.
+operator expects. Rows with equal keys are copies, so repeats are dropped with a distinct
+over the key and whatever columns the job needs: the scan reads no others, Spark
+combines copies map-side before the shuffle, and hashing all these columns
+spreads the rows of a very busy match over many tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.sources.schemas import SCHEMAS
+from matchlens.sources.schemas import SCHEMAS, SLOTS
 
 
 class SchemaMismatch(ValueError):
@@ -61,8 +62,10 @@ class MatchTables:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def distinct(self, name: str) -> DataFrame:
-        return distinct_rows(self.raw(name))
+    def distinct(self, name: str, *columns: str) -> DataFrame:
+        """The table without repeated rows; ``columns``, if given, must include its key."""
+        rows = self.raw(name)
+        return distinct_rows(rows.select(*columns) if columns else rows)
 
     @property
     def games(self) -> DataFrame:
@@ -72,6 +75,16 @@ class MatchTables:
     def players(self) -> DataFrame:
         return self.distinct("players")
 
+    @property
+    def picks(self) -> DataFrame:
+        """Who played which hero in each slot of a match."""
+        return self.distinct("players", "match_id", "player_slot", "account_id", "hero_id")
+
+    @property
+    def gold_ticks(self) -> DataFrame:
+        """The gold of all ten slots at each tick."""
+        return self.distinct("player_time", "match_id", "times", *[f"gold_t_{slot}" for slot in SLOTS])
+
     @property
     def player_time(self) -> DataFrame:
         return self.distinct("player_time")

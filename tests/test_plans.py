@@ -1,6 +1,7 @@
 """Plan checks: filters reach the scan, columns are pruned, features stay in the JVM."""
 
 from matchlens.plans import features, reports
+from matchlens.sources.schemas import SLOTS
 from matchlens.sources.tables import MatchTables
 
 
@@ -30,3 +31,14 @@ def test_timeline_windows_are_partitioned(spark, data_dir):
     for job in (reports.gold_deltas, reports.validate_player_time, reports.gold_growth):
         plan = plan_of(job(spark, data_dir))
         assert "SinglePartition" not in plan, job.__name__
+
+
+def test_repeats_are_dropped_over_needed_columns_only(spark, data_dir):
+    picks = {"match_id", "player_slot", "account_id", "hero_id"}
+    gold = {"match_id", "times", *[f"gold_t_{slot}" for slot in SLOTS]}
+    for job, needed in ((reports.assign_team, picks), (reports.player_roles, picks), (reports.hero_matchups, picks),
+                        (reports.gold_deltas, gold), (reports.select_metric, gold)):
+        scans = job(spark, data_dir)._jdf.queryExecution().sparkPlan().collectLeaves()
+        columns = [set(scans.apply(i).requiredSchema().fieldNames()) for i in range(scans.size())]
+        tables = [names for names in columns if names & {"player_slot", "gold_t_0"}]
+        assert tables and all(names <= needed for names in tables), (job.__name__, columns)
