@@ -14,8 +14,9 @@ new pivots in every row that is still divided, until a round finds no more
 links. By then nearly every row is one group and is done. In the others, the
 nodes outside the row's largest group are compared with all nodes of other
 groups, so no candidate that could join two groups is left out, and large groups
-are never compared within themselves. A link counts only when the full shingle
-sets confirm it.
+are never compared within themselves. Short outlines of the shingle sets first
+rule out pairs that cannot be similar enough. A link counts only when the full
+shingle sets confirm it.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ BANDS = 8
 # Shingles hashed at once.
 PIECE = 8192
 REMEMBERED_SETS = 256
+# Bits of a set's outline. Longer texts fill it, which only makes it rule out less.
+OUTLINE = 4096
 
 _random = np.random.default_rng(20)
 _SEEDS = _random.integers(1, 2**32, size=(2, 2 * BANDS * ROWS, 1), dtype=np.uint32)
@@ -62,6 +65,13 @@ def _bands(shingle_hashes: np.ndarray) -> list[int]:
     return [xxhash.xxh3_64_intdigest(row.tobytes(), seed=i) - (1 << 63) for i, row in enumerate(rows)]
 
 
+def _outline(shingle_hashes: np.ndarray) -> bytes:
+    """One bit for each remainder that occurs among the hashes."""
+    bits = np.zeros(OUTLINE, dtype=bool)
+    bits[(shingle_hashes % np.uint64(OUTLINE)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
 def _sketch(size: int):
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -69,7 +79,8 @@ def _sketch(size: int):
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
                 "content": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                "bands": [_bands(s) if len(s) else None for s in sets]})
+                "bands": [_bands(s) if len(s) else None for s in sets],
+                "outline": [_outline(s) if len(s) else None for s in sets]})
 
     return sketch
 
@@ -104,6 +115,30 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: int) -
         .mapInPandas(_confirm(size, similarity), "a long, b long")
 
 
+def _similar_at_most(similarity: int):
+    """Keep the pairs that their outlines allow to be similar enough.
+
+    A bit that only one set has stands for at least one shingle that the other lacks.
+    """
+    def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c]), dtype=np.uint64).reshape(len(batch), -1)
+                    for c in ("outline_a", "outline_b"))
+            m, n = batch["size_a"].to_numpy(), batch["size_b"].to_numpy()
+            both = np.minimum(m - np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64),
+                              n - np.bitwise_count(y & ~x).sum(axis=1, dtype=np.int64))
+            yield batch.loc[100 * both >= similarity * (m + n - both), ["a", "b"]]
+
+    return possible
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs (a, b) that remain after a look at the outlines only."""
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"size_{name}"),
+                                    F.col("outline").alias(f"outline_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_similar_at_most(similarity), "a long, b long")
+
+
 def _facing(node: str, other: str, similarity: int) -> Column:
     """Whether two nodes are in different groups and near enough in size to be similar."""
     sizes = [F.col(f"{side}.n_shingles") for side in (node, other)]
@@ -157,7 +192,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     sketches = stored(spark, texts.mapInPandas(
-        _sketch(shingle), "doc_id long, n_shingles long, content binary, bands array<long>"), "shingle_sketches")
+        _sketch(shingle), "doc_id long, n_shingles long, content binary, bands array<long>, outline binary"), "shingle_sketches")
     sets = sketches.where(F.col("n_shingles") > 0)
     same = sets.groupBy("content").agg(F.min("doc_id").alias("node"))
     members = stored(spark, sets.select("doc_id", "content").join(same, "content").select("doc_id", "node"), "equal_sets")
@@ -169,19 +204,22 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE
 
     grouped = spark.createDataFrame([], "id long, component_id long")
     links = tried = spark.createDataFrame([], "a long, b long")
-    searches = [_pivot_pairs, _remaining_pairs]
-    while searches:
-        member = F.struct("shared", "node", "n_shingles", F.coalesce("component_id", "node").alias("group"))
+    member = F.struct("shared", "node", "n_shingles", F.coalesce("component_id", "node").alias("group"))
+    while True:
         now = rows.join(grouped.withColumnRenamed("id", "node"), "node", "left").select("key", member.alias("member"))
-        pairs = searches[0](now, similarity).join(tried, ["a", "b"], "left_anti")
-        pairs = stored(spark, pairs, "candidate_pairs")
+        pairs = stored(spark, _pivot_pairs(now, similarity).join(tried, ["a", "b"], "left_anti"), "candidate_pairs")
         found = stored(spark, _confirmed(pairs, texts, shingle, similarity), "near_links")
         tried = tried.unionByName(pairs)
         if found.isEmpty():
-            searches.pop(0)
-        else:
-            links = links.unionByName(found)
-            grouped = components(spark, links)
+            break
+        links = links.unionByName(found)
+        grouped = components(spark, links)
+
+    pairs = _remaining_pairs(now, similarity).join(tried, ["a", "b"], "left_anti")
+    pairs = stored(spark, _possible(pairs, nodes, similarity), "remaining_pairs")
+    found = stored(spark, _confirmed(pairs, texts, shingle, similarity), "near_links")
+    if not found.isEmpty():
+        grouped = components(spark, links.unionByName(found))
 
     found = members.join(grouped.withColumnRenamed("id", "node"), "node", "left") \
         .groupBy("doc_id").agg(F.min(F.coalesce("component_id", "node")).alias("component_id"))
