@@ -1,106 +1,80 @@
 """Live Radiant win probability at every timeline tick.
 
-The final model (L2 logistic on picks plus peaks) is fitted in batch on the
-labelled matches. Its pick part is folded into one base margin per match
-(a static table). The timeline then streams in: a stateful per-match
-operator keeps the running peaks (in the state store, so a restart resumes
-where it stopped) and emits them at every new tick; a stream-static join adds
-the base margin and the probability follows from the peak coefficients.
-
-A tick that arrives after later ticks of its match is scored with the peaks
-known at its arrival: this is a live feed, not a replay.
+A tick is judged by how far ahead one side is in gold, last hits and experience,
+as a share of what both sides have. A lead early in a match says less than the
+same lead later on, so every period has its own weights. They are fitted in batch
+on the labelled matches that were still running in that period.
+
+Scoring needs nothing but the tick itself: the stream keeps no state, a match of
+any length is spread over all tasks, and late ticks are scored like any other.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from matchlens.operators import games, players
-from matchlens.plans import features, models
+from matchlens.plans.reports import labelled_matches
 from matchlens.session import fresh_dir
-from matchlens.sources.schemas import timeline_columns
+from matchlens.sources.schemas import DIRE_SLOTS, METRICS, RADIANT_SLOTS
 from matchlens.sources.tables import MatchTables
 from matchlens.streaming.jobs import read_stream
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PEAKS = timeline_columns()
-STATE_SCHEMA = ", ".join(f"{c} long" for c in PEAKS)
-OUTPUT_SCHEMA = "match_id long, times int, " + ", ".join(f"{c} long" for c in PEAKS)
-
-
-def running_peaks(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Running maxima of the timeline columns of one match, one output row per tick."""
-    frame = pd.concat(list(batches)).sort_values("times", kind="stable")
-    values = frame[PEAKS].astype("float64").to_numpy()
-    if state.exists:
-        prior = np.array([np.nan if v is None else v for v in state.get], dtype="float64")
-        values = np.vstack([prior[None, :], values])
-        running = np.fmax.accumulate(values, axis=0)[1:]
-    else:
-        running = np.fmax.accumulate(values, axis=0)
-    last = running[-1]
-    state.update(tuple(None if np.isnan(v) else int(v) for v in last))
-    out = pd.DataFrame(running, columns=PEAKS).astype("Int64")
-    out.insert(0, "times", frame["times"].to_numpy())
-    out.insert(0, "match_id", key[0])
-    yield out
-
-
-def fitted_final_model(t: MatchTables):
-    data, n = models.cached(models.with_vectors(features.feature_matrix(t, "peaks")))
-    return models.fit(models.LOGISTIC_L2, data, n)
-
-
-def base_margins(t: MatchTables, pick_weights: list[float], intercept: float) -> DataFrame:
-    """Per match: intercept plus the pick part of the margin."""
-    sel = players.hero_selection(games.match_spine(t.games), t.raw("players"))
-    picks = F.concat("radiant_picks", "dire_picks")
-    w = F.array(*[F.lit(float(x)) for x in pick_weights])
-    dot = F.aggregate(F.zip_with(picks, w, lambda p, c: p.cast("double") * c), F.lit(0.0),
-                      lambda acc, x: acc + x)
-    return sel.select("match_id", (dot + F.lit(float(intercept))).alias("base_margin"))
-
-
-def live_probabilities(ticks: DataFrame, margins: DataFrame, peak_weights: list[float]) -> DataFrame:
-    """Stream of (match_id, times, probability) from a stream of timeline rows."""
-    peaks = ticks.groupBy("match_id").applyInPandasWithState(
-        running_peaks, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    # The peak part of the margin is computed before the join: a narrow row to
-    # shuffle, and a projection that turns the Python output into rows for the exchange.
-    peak_margin = sum(
-        (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) * F.lit(float(w))
-         for c, w in zip(PEAKS, peak_weights)),
-        F.lit(0.0),
-    )
-    scored = peaks.select("match_id", "times", peak_margin.alias("peak_margin"))
-    margin = F.coalesce(F.col("base_margin"), F.lit(0.0)) + F.col("peak_margin")
-    return scored.join(margins, "match_id", "left").select(
-        "match_id", "times", (1.0 / (1.0 + F.exp(-margin))).alias("probability"),
+PERIOD_SECONDS = 300
+# The last period has no end.
+PERIODS = 8
+# Pulls the weights of short-lived leads towards none.
+PENALTY = 0.01
+
+
+def _lead(metric: str) -> Column:
+    """Radiant's lead from -1 to 1; 0 while neither side has anything. Missing values count as 0."""
+    radiant, dire = (
+        sum((F.coalesce(F.col(f"{metric}_t_{s}").cast("double"), F.lit(0.0)) for s in slots), F.lit(0.0))
+        for slots in (RADIANT_SLOTS, DIRE_SLOTS)
     )
+    return F.coalesce(F.try_divide(radiant - dire, radiant + dire), F.lit(0.0))
+
+
+def tick_leads(ticks: DataFrame) -> DataFrame:
+    """(match_id, times, period, gold, lh, xp): the leads at each tick."""
+    period = F.floor(F.greatest(F.coalesce("times", F.lit(0)), F.lit(0)) / PERIOD_SECONDS)
+    return ticks.select("match_id", "times", F.least(period, F.lit(PERIODS - 1)).cast("int").alias("period"),
+                        *[_lead(m).alias(m) for m in METRICS])
+
+
+def _with_vector(leads: DataFrame) -> DataFrame:
+    """Add ``vec``: an offset and the leads, in the places of the row's period."""
+    places = [F.when(F.col("period") == p, value).otherwise(0.0)
+              for p in range(PERIODS) for value in (F.lit(1.0), *map(F.col, METRICS))]
+    return leads.withColumn("vec", array_to_vector(F.array(*places)))
+
+
+def fit_live_model(player_time: DataFrame, labelled: DataFrame) -> LogisticRegressionModel:
+    """Fit on each labelled match's mean leads in every period that it reached."""
+    leads = tick_leads(player_time).groupBy("match_id", "period").agg(*[F.avg(m).alias(m) for m in METRICS])
+    rows = leads.join(labelled.select("match_id", F.col("label").cast("double").alias("label")), "match_id")
+    return LogisticRegression(featuresCol="vec", labelCol="label", regParam=PENALTY).fit(
+        _with_vector(rows).select("label", "vec"))
+
+
+def live_probabilities(ticks: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """(match_id, times, probability) for each timeline row of a stream or a table."""
+    return model.transform(_with_vector(tick_leads(ticks))).select(
+        "match_id", "times", vector_to_array("probability")[1].alias("probability"))
 
 
 def live_win_probability(spark: SparkSession, data_dir: str, file_name: str | None = "player_time.parquet",
                          out_dir: str | None = None) -> DataFrame:
-    """Fit the final model, stream the timeline and store a probability per tick."""
+    """Fit the live model, stream the timeline and store a probability per tick."""
     t = MatchTables(spark, data_dir)
-    model = fitted_final_model(t)
-    w = model.coefficients.toArray().tolist()
-    n_picks = len(w) - len(PEAKS)
-    margins = base_margins(t, w[:n_picks], model.intercept)
+    model = fit_live_model(t.raw("player_time"), labelled_matches(t))
     ticks = read_stream(spark, data_dir, "player_time", file_name)
     root = out_dir or fresh_dir(spark, "streams", "live_win_probability")
     query = (
-        live_probabilities(ticks, margins, w[n_picks:]).writeStream.outputMode("append")
+        live_probabilities(ticks, model).writeStream.outputMode("append")
         .format("parquet").option("path", f"{root}/table")
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True).start()

@@ -5,7 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from matchlens.operators import games, objectives, timeline
-from matchlens.streaming import jobs
+from matchlens.plans.reports import labelled_matches
+from matchlens.sources.tables import MatchTables
+from matchlens.streaming import jobs, live
+from tests.conftest import data_root
 from tests.helpers import T0, table, tick
 
 
@@ -68,24 +71,34 @@ def test_games_stream_ignores_older_records_arriving_late(spark, scratch):
     assert got.where(F.col("match_id") == 1).count() == 1
 
 
-def test_live_probabilities_use_running_peaks_across_batches(spark, scratch):
-    from matchlens.streaming import live
-
+def test_live_probabilities_of_a_stream_equal_those_of_its_table(spark, data_dir, scratch):
+    t = MatchTables(spark, data_dir)
+    model = live.fit_live_model(t.raw("player_time"), labelled_matches(t))
     src = f"{scratch}/src"
-    _drop(spark, src, "player_time", [tick(1, 0, gold_t_0=100), tick(1, 60, gold_t_0=50)], 0)
-    _drop(spark, src, "player_time", [tick(1, 120, gold_t_0=30), tick(2, 0)], 1)
-    margins = spark.createDataFrame([(1, -1.0), (2, 0.0)], "match_id long, base_margin double")
-    weights = [0.01] + [0.0] * (len(live.PEAKS) - 1)
-    stream = jobs.read_stream(spark, f"{src}/player_time/*", "player_time")
-    query = (live.live_probabilities(stream, margins, weights).writeStream.format("parquet")
-             .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
-             .trigger(availableNow=True).start())
+    _drop(spark, src, "player_time", [tick(1, 900, gold_t_0=100), tick(1, 60)], 0)
+    _drop(spark, src, "player_time", [tick(1, 90_000, gold_t_128=30), tick(2, 0), tick(2, 0)], 1)
+    query = (live.live_probabilities(jobs.read_stream(spark, f"{src}/player_time/*", "player_time"), model)
+             .writeStream.format("parquet").option("path", f"{scratch}/out")
+             .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
     query.awaitTermination()
-    got = {(r["match_id"], r["times"]): r["probability"] for r in spark.read.parquet(f"{scratch}/out").collect()}
-    import math
-
-    sig = lambda m: 1 / (1 + math.exp(-m))
-    # Gold falls after the first tick, but the running peak (100) carries on.
-    assert got[(1, 0)] == sig(0.0) and got[(1, 60)] == sig(0.0) and got[(1, 120)] == sig(0.0)
-    assert got[(2, 0)] == 0.5
-    assert all(0.0 <= p <= 1.0 for p in got.values())
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    got = rows(spark.read.parquet(f"{scratch}/out"))
+    assert got == rows(live.live_probabilities(spark.read.parquet(f"{src}/player_time/*"), model))
+    assert len(got) == 5 and all(0.0 <= p <= 1.0 for *_, p in got)
+
+
+def test_live_probabilities_beat_the_base_rate_on_unseen_matches(spark):
+    """In every period, the log loss on matches kept out of the fit is below that of a constant guess."""
+    t = MatchTables(spark, str(data_root() / "sf0.1"))
+    unseen = F.crc32(F.col("match_id").cast("string").cast("binary")) % 3 == 0
+    ticks, labelled = t.raw("player_time"), labelled_matches(t)
+    model = live.fit_live_model(ticks, labelled.where(~unseen))
+    rate = labelled.where(~unseen).agg(F.avg(F.col("label").cast("double"))).first()[0]
+    loss = lambda p: -F.log(F.when(F.col("label").cast("int") == 1, p).otherwise(1 - p))
+    period = F.least(F.floor(F.col("times") / live.PERIOD_SECONDS), F.lit(live.PERIODS - 1)).alias("period")
+    per_match = live.live_probabilities(ticks.where(unseen), model).join(labelled, "match_id").groupBy(
+        "match_id", period).agg(F.avg(loss(F.col("probability"))).alias("model"), F.avg(loss(F.lit(rate))).alias("base"))
+    periods = per_match.groupBy("period").agg(F.avg("model").alias("model"), F.avg("base").alias("base")).orderBy("period").collect()
+    print(periods)
+    assert len(periods) == live.PERIODS and all(r["model"] < r["base"] for r in periods)
+
