@@ -63,7 +63,7 @@ class Blocks:
         return gg.select("match_id", _doubles(*names).alias("v"))
 
     def deaths(self) -> DataFrame:
-        rows = fights.early_fight_rows(self.t.teamfights_players,
+        rows = fights.early_fight_rows(self.t.fight_deaths,
                                        fights.early_fights(self.t.teamfights, self.horizon))
         fd = fights.fight_deaths(self.spine, rows)
         return fd.select("match_id", _doubles("radiant_net_death_count",

@@ -159,13 +159,13 @@ def fight_counts(spark: SparkSession, data_dir: str, horizon: int = 600) -> Data
 def early_fight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player rows of each match's early fights."""
     t = _t(spark, data_dir)
-    return fights.early_fight_rows(t.teamfights_players, fights.early_fights(t.teamfights))
+    return fights.early_fight_rows(t.fight_deaths, fights.early_fights(t.teamfights))
 
 
 def fight_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per side in early fights."""
     t = _t(spark, data_dir)
-    rows = fights.early_fight_rows(t.teamfights_players, fights.early_fights(t.teamfights))
+    rows = fights.early_fight_rows(t.fight_deaths, fights.early_fights(t.teamfights))
     return fights.fight_deaths(spine(t), rows)
 
 

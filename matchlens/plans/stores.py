@@ -42,10 +42,13 @@ def _match_bucket() -> F.Column:
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None while it has no files. Any other fault is raised, lest a merge replace unread rows."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def merge_latest_records(spark: SparkSession, path: str, records: DataFrame) -> None:

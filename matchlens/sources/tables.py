@@ -94,8 +94,9 @@ class MatchTables:
         return self.distinct("teamfights")
 
     @property
-    def teamfights_players(self) -> DataFrame:
-        return self.distinct("teamfights_players")
+    def fight_deaths(self) -> DataFrame:
+        """How often each player died in each fight."""
+        return self.distinct("teamfights_players", "match_id", "row_seq", "player_slot", "deaths")
 
     @property
     def objectives(self) -> DataFrame:

@@ -36,8 +36,9 @@ def test_timeline_windows_are_partitioned(spark, data_dir):
 def test_repeats_are_dropped_over_needed_columns_only(spark, data_dir):
     picks = {"match_id", "player_slot", "account_id", "hero_id"}
     gold = {"match_id", "times", *[f"gold_t_{slot}" for slot in SLOTS]}
-    for job, needed in ((reports.assign_team, picks), (reports.player_roles, picks), (reports.hero_matchups, picks),
-                        (reports.gold_deltas, gold), (reports.select_metric, gold)):
+    deaths = {"match_id", "row_seq", "player_slot", "deaths"}
+    for job, needed in ((reports.fight_deaths, deaths), (reports.assign_team, picks), (reports.player_roles, picks),
+                        (reports.hero_matchups, picks), (reports.gold_deltas, gold), (reports.select_metric, gold)):
         scans = job(spark, data_dir)._jdf.queryExecution().sparkPlan().collectLeaves()
         columns = [set(scans.apply(i).requiredSchema().fieldNames()) for i in range(scans.size())]
         tables = [names for names in columns if names & {"player_slot", "gold_t_0"}]
