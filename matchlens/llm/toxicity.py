@@ -1,9 +1,10 @@
 """Toxicity scores from gradient-boosted trees over a few dense features.
 
-The lexicon is learned: word stems that occur far more often in texts marked
-toxic. A text is then described by how densely it uses that lexicon (also after
-undoing look-alike characters), how often a lexicon word stands near a
-second-person pronoun, and by its capitals, punctuation and disguised words.
+The lexicon is learned: words, and first letters of words, that occur far more
+often in texts marked toxic. A text is then described by how densely it uses the
+words of that lexicon (also after undoing look-alike characters) and its first
+letters, how often a lexicon word stands near a second-person pronoun, and by
+its capitals, punctuation and disguised words.
 Boosted trees rank the texts by these features, and an isotonic curve fitted on
 rows the trees have not seen turns the ranking into probabilities.
 """
@@ -27,8 +28,8 @@ from matchlens.sources.tables import table_path
 
 # Labelled texts that the model learns from at most (about; chosen by a hash of the id).
 SAMPLE = 30_000
+# First letters by which other forms of a word are recognised.
 STEM = 4
-MOST_STEMS = 5_000
 LEAST_TEXTS = 5
 LEAST_LOG_ODDS = 3.0
 TREES = 20
@@ -41,7 +42,8 @@ PRONOUNS = frozenset("you your yours u ur du dich dir dein deine ihr euch tu te
 DISGUISES = str.maketrans("0134578@$!|+", "oieastbasiit")
 REMEMBERED_WORDS = 250_000
 FEATURES = ("lexicon_density", "lexicon_strength", "lexicon_greatest", "disguised_lexicon", "near_pronoun",
-            "pronouns", "capitals", "capital_words", "exclamations", "punctuation", "disguised_words", "log_words")
+            "pronouns", "capitals", "capital_words", "exclamations", "punctuation", "disguised_words", "stem_density",
+            "log_words")
 
 _UPPER = np.zeros(256)
 _UPPER[65:91] = 1
@@ -52,12 +54,18 @@ _MARKS = np.zeros(256)
 _MARKS[[i for i in range(33, 127) if not chr(i).isalnum()]] = 1
 
 
+def plain_word(word: str) -> str:
+    """``word`` in small letters, without the marks around it."""
+    return word.strip(".,;:!?\"'()[]{}*#$%&-_").lower()
+
+
 def stem(word: str) -> str:
-    return word.strip(".,;:!?\"'()[]{}*#$%&-_").lower()[:STEM]
+    """Lexicon entry of the first letters of a plain word; its last mark sets it apart from whole words."""
+    return f"{word[:STEM]}-"
 
 
 class WordTraits(dict):
-    """Per word: lexicon weight, and whether it is disguised, a hit once undisguised, a pronoun, in capitals."""
+    """Per word: lexicon weight, and whether it is disguised, a hit once undisguised, a pronoun, in capitals, a stem hit."""
 
     def __init__(self, lexicon: dict[str, float]):
         super().__init__()
@@ -65,11 +73,12 @@ class WordTraits(dict):
 
     def __missing__(self, word: str) -> tuple[float, ...]:
         core = word.strip(".,;:!?\"'()[]{}*#$%&-_")
-        weight = self.lexicon.get(core.lower()[:STEM], 0.0)
+        weight = self.lexicon.get(core.lower(), 0.0)
         mixed = any(c.isalpha() for c in core) and not core.isalpha()
         plain = "".join(c for c in core.lower().translate(DISGUISES) if c.isalpha()) if mixed else ""
-        traits = (weight, float(mixed), self.lexicon.get(plain[:STEM], 0.0) if mixed and not weight else 0.0,
-                  float(core.lower() in PRONOUNS), float(len(core) > 1 and core.isupper()))
+        traits = (weight, float(mixed), self.lexicon.get(plain, 0.0) if mixed and not weight else 0.0,
+                  float(core.lower() in PRONOUNS), float(len(core) > 1 and core.isupper()),
+                  float(stem(core.lower()) in self.lexicon))
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         self[word] = traits
@@ -82,7 +91,7 @@ def describe(text: str | None, traits: WordTraits) -> np.ndarray:
     if not words:
         return np.zeros(len(FEATURES))
     n = len(words)
-    weight, mixed, undone, pronoun, capital = np.array([traits[w] for w in words]).T
+    weight, mixed, undone, pronoun, capital, begins = np.array([traits[w] for w in words]).T
     strength = weight + undone
     hits, you = np.flatnonzero(strength), np.flatnonzero(pronoun)
     near = 0
@@ -92,25 +101,29 @@ def describe(text: str | None, traits: WordTraits) -> np.ndarray:
     return np.array([
         len(hits) / n, strength.sum() / n, strength.max(), np.count_nonzero(undone) / n, near / n, len(you) / n,
         letters @ _UPPER / max(letters @ _LETTER, 1), capital.sum() / n, letters[33] / n, letters @ _MARKS / letters.sum(),
-        mixed.sum() / n, np.log1p(n)])
+        mixed.sum() / n, begins.sum() / n, np.log1p(n)])
 
 
-def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _entry_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for toxic, texts in batch.groupby("toxic")["text"]:
-            seen = Counter(s for text in texts for s in {stem(w) for w in (text or "").split()})
-            yield pd.DataFrame({"stem": list(seen), "toxic": int(toxic), "n": list(seen.values())})
+            seen = Counter()
+            for text in texts:
+                words = {w for w in map(plain_word, set((text or "").split())) if len(w) > 2}
+                seen.update(words | {stem(w) for w in words})
+            yield pd.DataFrame({"entry": list(seen), "toxic": int(toxic), "n": list(seen.values())})
 
 
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """Stems typical of toxic texts with their log-odds, from rows of text and toxic."""
+    """Words and stems typical of toxic texts with their log-odds, from rows of text and toxic."""
     totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     per = lambda label: F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0))
-    stems = labelled.select("text", "toxic").mapInPandas(_stem_counts, "stem string, toxic int, n long") \
-        .where(F.length("stem") > 2).groupBy("stem").agg(per(1).alias("bad"), per(0).alias("good"))
+    entries = labelled.select("text", "toxic").mapInPandas(_entry_counts, "entry string, toxic int, n long") \
+        .groupBy("entry").agg(per(1).alias("bad"), per(0).alias("good"))
     odds = F.log((F.col("bad") + 0.5) / (totals.get(1, 0) + 1)) - F.log((F.col("good") + 0.5) / (totals.get(0, 0) + 1))
-    typical = stems.where(F.col("bad") >= LEAST_TEXTS).withColumn("weight", odds).where(F.col("weight") >= LEAST_LOG_ODDS)
-    return {r["stem"]: r["weight"] for r in typical.orderBy(F.desc("weight"), "stem").limit(MOST_STEMS).collect()}
+    typical = entries.where(F.col("bad") >= LEAST_TEXTS).withColumn("weight", odds).where(F.col("weight") >= LEAST_LOG_ODDS)
+    # The labelled texts are a sample of bounded size, and so is their lexicon.
+    return {r["entry"]: r["weight"] for r in typical.collect()}
 
 
 @dataclass

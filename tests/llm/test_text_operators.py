@@ -177,6 +177,14 @@ def test_toxicity_held_out(spark):
     assert 0 <= found[900]["score"] <= 1
 
 
+def test_toxic_words_that_begin_like_harmless_ones(spark):
+    texts = [(i, f"{GERMAN} {'übergrunk' if i % 3 == 0 else 'überfluss'} {GERMAN[i % 40:]}") for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)], "doc_id long, toxic int")
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = by_id(toxicity.score_toxicity(docs, toxicity.learn_toxicity(spark, docs, labels)))
+    assert np.mean([(found[i]["score"] >= 0.5) == (i % 3 == 0) for i in range(200, 300)]) > 0.95
+
+
 def test_pipeline(spark, docs, empty, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     pieces = corpus_pipeline.run(spark, scratch).toPandas()
