@@ -1,7 +1,9 @@
 """URL filter by empirical-Bayes host reputation, with explicit rules on top.
 
-Each host's share of bad pages is shrunk towards its registered domain, that
-domain towards its suffix, and the suffix towards the whole crawl. The strength
+Hosts are first told apart by whether their name holds an unwanted word. Among
+hosts alike in that, each host's share of bad pages is shrunk towards its
+registered domain, that domain towards its suffix, and the suffix towards all
+such hosts, which are shrunk towards the whole crawl. The strength
 of each step is estimated from how much the groups of that level differ beyond
 chance (beta-binomial moments). A host is blocked when even the lower bound of
 its posterior share is above the limit, so a host with few pages is judged by
@@ -32,9 +34,11 @@ SHARED_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
 BAD_SHARE_LIMIT = 0.5
 # One-sided 95% bound.
 BOUND_DEVIATIONS = 1.645
-LEVELS = ("suffix", "domain", "host")
-# Visible characters below which a page counts as thin.
-THIN_PAGE = 1000
+LEVELS = (("unwanted",), ("unwanted", "suffix"), ("unwanted", "domain"), ("host",))
+# Words of gambling, adult, pill, spam and tracking sites: long ones anywhere in a host name, short
+# ones only between dots, hyphens and digits, where they are no part of another word.
+UNWANTED_NAME = (r"casino|poker|jackpot|gambling|porn|viagra|cialis|malware|phishing"
+                 r"|(^|[^a-z])(bets?|betting|slots?|adults?|sex|xxx|escorts?|pills?|spam|ads?|adserver|track|tracker|tracking|warez)([^a-z]|$)")
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -68,6 +72,18 @@ def match_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]
     return rule, verdict
 
 
+def unwanted_name(host: Column) -> Column:
+    """Whether a lower-case host name holds an unwanted word."""
+    return host.rlike(UNWANTED_NAME)
+
+
+def page_outcome(url: Column, rules: Sequence[tuple[str, str, str]] = RULES) -> Column:
+    """1 for a page on a host with an unwanted name or blocked by a rule, else 0."""
+    host, path = split_url(url)
+    blocked = F.coalesce(match_rule(host, path, rules)[1] == "block", F.lit(False))
+    return (unwanted_name(host) | blocked).cast("int")
+
+
 def _strength(groups: DataFrame) -> float:
     """Prior weight, in pages, of a parent's share: high where its groups hardly differ.
 
@@ -93,30 +109,24 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     """
     domain, suffix = registered_domain(F.col("host"))
     hosts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("k")) \
-        .withColumns({"domain": domain, "suffix": suffix})
+        .withColumns({"domain": domain, "suffix": suffix, "unwanted": unwanted_name(F.col("host"))})
     hosts = stored(outcomes.sparkSession, hosts, "host_outcomes")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("k").alias("k")).first()
     # One bad and one good page are added so that the crawl's share is never 0 or 1.
     shares = hosts.withColumn("share", F.lit(((total["k"] or 0) + 1) / ((total["n"] or 0) + 2)))
     for level in LEVELS:
-        groups = shares.groupBy(level).agg(F.sum("n").alias("n"), F.sum("k").alias("k"), F.first("share").alias("share"))
+        groups = shares.groupBy(*level).agg(F.sum("n").alias("n"), F.sum("k").alias("k"), F.first("share").alias("share"))
         weight = F.lit(_strength(groups))
         bad = weight * F.col("share") + F.col("k")
         all_pages = weight + F.col("n")
         mean = bad / all_pages
-        judged = groups.select(level, mean.alias("share"),
+        judged = groups.select(*level, mean.alias("share"),
                                (mean - BOUND_DEVIATIONS * F.sqrt(mean * (1 - mean) / (all_pages + 1))).alias("lower_bound"))
-        shares = shares.drop("share", "lower_bound").join(judged, level)
+        shares = shares.drop("share", "lower_bound").join(judged, list(level))
     return shares.select("host", F.col("n").alias("pages"), F.col("k").alias("bad_pages"),
                          F.col("share").alias("bad_share"), "lower_bound")
 
 
-def thin_page(html: Column, least: int = THIN_PAGE) -> Column:
-    """1 where a page shows fewer than ``least`` characters outside markup and scripts, else 0."""
-    shown = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", "")
-    return F.when(html.isNotNull(), (F.length(F.trim(shown)) < least).cast("int"))
-
-
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
                limit: float = BAD_SHARE_LIMIT) -> DataFrame:
     """Verdict for every page: page_id, host, path, rule, verdict, bad_share, lower_bound.
@@ -134,6 +144,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every URL of ``pages``; thin pages are the bad outcomes hosts are judged by."""
+    """Allow or block every URL of ``pages``; hosts are judged by their names and the pages that rules block."""
     pages = spark.read.parquet(table_path(data_dir, "pages"))
-    return judge_urls(pages.select("page_id", "url", thin_page(F.col("html")).alias("bad")))
+    return judge_urls(pages.select("page_id", "url", page_outcome(F.col("url")).alias("bad")))

@@ -83,6 +83,16 @@ def test_url_rules_and_reputation(spark):
     assert len(found) == len(pages)
 
 
+def test_hosts_with_unwanted_names_are_blocked(spark, scratch):
+    """By their relatives' reputation even with a single page; a word inside another one does no harm."""
+    html = "<p>" + "text " * 400
+    hosts = ["m.casino-win.example.net"] * 30 + ["free-bets.other.info"] + ["www.alphabets.example.net"] * 30 + ["downloads.example.net"] * 30
+    spark.createDataFrame([(i, f"http://{host}/en/{i}", html) for i, host in enumerate(hosts)],
+                          "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    found = by_id(url_reputation.url_verdicts(spark, scratch), "page_id")
+    assert [found[i]["verdict"] for i in range(len(hosts))] == ["block"] * 31 + ["allow"] * 60
+
+
 def test_languages(spark, docs, empty):
     model = language_id.learn_languages(docs)
     found = by_id(language_id.predict_languages(spark, docs, model))
