@@ -2,9 +2,10 @@
 
 The corpus is counted once into cells of source, language and topic. Each
 dimension has target shares of tokens; raking rescales the cells dimension by
-dimension until all targets hold at once. The result is one factor per value,
-and a document is sampled with the product of its three factors, scaled so that
-the most wanted cell is kept whole.
+dimension until all targets hold at once. The weights are then scaled to
+probabilities. The scarcest cells, which hold a small part of the wanted tokens,
+are kept whole and do not lower the others; those make up for what is missing.
+Every value has a target of its own.
 """
 
 from __future__ import annotations
@@ -19,14 +20,15 @@ from pyspark.sql import functions as F
 from matchlens.llm.storage import body, documents, stored
 
 DIMENSIONS = ("source", "lang", "topic")
-# Values per dimension with a target of their own; the tokens of rarer values share one.
-MOST_VALUES = 100
-REST = "(rest)"
 NONE = "(none)"
 # Target shares are the present ones to this power: below 1, small groups gain weight.
 TEMPER = 0.85
 ROUNDS = 500
 TOLERANCE = 1e-9
+# Part of the wanted tokens whose cells may be too small to supply them.
+SCARCE = 0.02
+# Rounds in which the other cells make up for the scarce ones.
+BALANCING = 20
 SEED = 17
 
 
@@ -56,30 +58,46 @@ def tempered(present: pd.Series, power: float = TEMPER) -> dict[str, float]:
     return (raised / raised.sum()).to_dict()
 
 
-def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]]) -> dict[str, dict[str, float]]:
-    """One factor per value such that the weighted tokens meet the targets of every dimension.
+def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]]) -> np.ndarray:
+    """Probability at which each cell is drawn so that the drawn tokens meet the targets of every dimension.
 
     Targets of values that have no tokens are shared out among the others; without
-    any tokens all factors are 1.
+    any tokens all probabilities are 1.
     """
-    codes, factors, shares, values = {}, {}, {}, {}
+    size = cells["tokens"].to_numpy(float)
+    total, weight = size.sum(), np.ones(len(cells))
+    if not total:
+        return weight
+    codes, shares = {}, {}
     for d in DIMENSIONS:
-        codes[d], values[d] = pd.factorize(cells[d], sort=True)
-        wanted = np.array([targets[d].get(v, 0.0) for v in values[d]])
+        codes[d], values = pd.factorize(cells[d])
+        wanted = np.array([targets[d].get(v, 0.0) for v in values]) * (np.bincount(codes[d], size) > 0)
         shares[d] = wanted / wanted.sum() if wanted.sum() else wanted
-        factors[d] = np.ones(len(values[d]))
-    size = cells["tokens"].to_numpy(float)
-    for _ in range(ROUNDS if size.sum() else 0):
+    for _ in range(ROUNDS):
         error = 0.0
         for d in DIMENSIONS:
-            weight = size * np.prod([factors[x][codes[x]] for x in DIMENSIONS], axis=0)
-            now = np.bincount(codes[d], weight, len(values[d]))
-            step = np.divide(shares[d] * now.sum(), now, out=np.zeros_like(now), where=now > 0)
-            error = max(error, float(np.abs(now / now.sum() - shares[d]).max()))
-            factors[d] *= step
+            now = np.bincount(codes[d], size * weight)
+            error = max(error, float(np.abs(now / total - shares[d]).max()))
+            weight *= np.divide(shares[d] * total, now, out=np.ones_like(now), where=now > 0)[codes[d]]
         if error < TOLERANCE:
             break
-    return {d: dict(zip(values[d], factors[d])) for d in DIMENSIONS}
+    order = np.argsort(-weight)
+    order = order[(size * weight)[order] > 0]
+    if not len(order):
+        return np.zeros(len(cells))
+    held = np.cumsum((size * weight)[order])
+    scale = weight[order[min(np.searchsorted(held, SCARCE * held[-1], "right"), len(order) - 1)]]
+    scarce = weight[order[0]] > scale
+    weight = np.minimum(weight / scale, 1)
+    for _ in range(BALANCING if scarce else 0):
+        for d in DIMENSIONS:
+            whole = weight >= 1
+            fixed = np.bincount(codes[d], size * whole)
+            free = np.bincount(codes[d], size * weight * ~whole)
+            missing = np.maximum(shares[d] * total / scale - fixed, 0)
+            step = np.divide(missing, free, out=np.ones_like(free), where=(free > 0) & (missing > 0))
+            weight = np.where(whole, 1, np.minimum(weight * step[codes[d]], 1))
+    return weight
 
 
 def calibrate(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None,
@@ -92,32 +110,19 @@ def calibrate(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None
     sampled depends on its id alone, so repeated rows go or stay together and
     a rerun draws the same. An empty table stays empty.
     """
-    cell = _cell_columns(topic)
-    sizes = stored(docs.sparkSession, docs.select(*[c.alias(d) for d, c in cell.items()], tokens(body()).alias("tokens"))
-                   .groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mix_cells")
-    pooled = {}
-    for d in DIMENSIONS:
-        top = sizes.groupBy(d).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), d).limit(MOST_VALUES).collect()
-        named = [r[d] for r in top]
-        pooled[d] = lambda c, named=named: F.when(c.isin(named), c).otherwise(F.lit(REST))
-    # At most MOST_VALUES + 1 values per dimension are left, so the cells fit on the driver.
-    cells = sizes.groupBy(*[pooled[d](F.col(d)).alias(d) for d in DIMENSIONS]) \
-        .agg(F.sum("tokens").alias("tokens")).toArrow().to_pandas()
-    targets = targets or {d: tempered(cells.groupby(d)["tokens"].sum()) for d in DIMENSIONS}
-    factors = rake(cells, targets)
-    factor = np.prod([cells[d].map(factors[d]).to_numpy(float) for d in DIMENSIONS], axis=0)
-    wanted = factor[cells["tokens"].to_numpy() > 0]
-    greatest = float(wanted.max()) if len(wanted) and wanted.max() > 0 else 1.0
-
-    def looked_up(d: str) -> Column:
-        pairs = [F.lit(x) for value, f in factors[d].items() for x in (value, float(f))]
-        return F.coalesce(F.element_at(F.create_map(*pairs), pooled[d](cell[d])), F.lit(0.0)) if pairs else F.lit(0.0)
-
-    probability = F.least(F.lit(1.0), looked_up("source") * looked_up("lang") * looked_up("topic") / greatest)
+    cell = [*[c.alias(d) for d, c in _cell_columns(topic).items()], tokens(body()).alias("tokens")]
+    cells = stored(docs.sparkSession, docs.select(*cell).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mix_cells")
+    sizes = cells.toArrow().to_pandas()
+    targets = targets or {d: tempered(sizes.groupby(d)["tokens"].sum()) for d in DIMENSIONS}
+    rates = docs.sparkSession.createDataFrame(sizes[[*DIMENSIONS]].assign(probability=rake(sizes, targets)),
+                                              "source string, lang string, topic string, probability double")
+    drawn = stored(docs.sparkSession, rates, "mix_rates").select(
+        F.struct(*DIMENSIONS).alias("_cell"), F.col("probability").alias("_probability"))
+    placed = docs.withColumn("mix", F.struct(*cell))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 30)) / (1 << 30)
-    return docs.withColumn("mix", F.struct(
-        *[c.alias(d) for d, c in cell.items()], tokens(body()).alias("tokens"),
-        probability.alias("probability"), (draw < probability).alias("sampled")))
+    return placed.join(drawn, F.struct(*[F.col(f"mix.{d}").alias(d) for d in DIMENSIONS]) == F.col("_cell")) \
+        .withColumn("mix", F.struct("mix.*", F.col("_probability").alias("probability"),
+                                    (draw < F.col("_probability")).alias("sampled"))).drop("_cell", "_probability")
 
 
 def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:

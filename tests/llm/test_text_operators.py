@@ -129,6 +129,16 @@ def test_mixture_meets_its_targets(docs, empty):
     assert mixing.calibrate(empty).count() == 0
 
 
+def test_a_tiny_source_does_not_lower_the_others(spark):
+    texts = [(i, f"{ENGLISH} {i}", "en", f"s{i % 4}") for i in range(2000)]
+    kept = {}
+    for name, more in (("without", []), ("with", [(9999, "one short text", "en", "new")])):
+        table = mixing.calibrate(spark.createDataFrame(texts + more, "doc_id long, text string, lang string, source string"))
+        kept[name] = table.select("mix.*").toPandas().groupby("source").probability.mean()
+    assert kept["with"]["new"] == 1
+    assert all(kept["with"][f"s{i}"] > 0.97 * kept["without"][f"s{i}"] for i in range(4))
+
+
 def test_near_duplicates(spark, docs, empty):
     found = by_id(near_dedup.near_duplicates(spark, docs))
     assert {found[i]["component_id"] for i in (200, 201, 202)} == {200}
