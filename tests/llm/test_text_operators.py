@@ -139,6 +139,15 @@ def test_a_tiny_source_does_not_lower_the_others(spark):
     assert all(kept["with"][f"s{i}"] > 0.97 * kept["without"][f"s{i}"] for i in range(4))
 
 
+def test_every_source_has_its_own_target(spark):
+    texts = spark.createDataFrame([(i, ENGLISH, "en", f"s{i % 200}") for i in range(400)],
+                                  "doc_id long, text string, lang string, source string")
+    assert mixing.calibrate(texts).agg(F.min("mix.probability")).first()[0] > 0.999
+    targets = {"source": {f"s{i}": 1 + (i == 199) for i in range(200)}, "lang": {"en": 1}, "topic": {"prose": 1}}
+    found = mixing.calibrate(texts.where("source != 's198' or doc_id < 200"), targets).select("mix.*").toPandas()
+    assert found.probability.min() > 0
+
+
 def test_near_duplicates(spark, docs, empty):
     found = by_id(near_dedup.near_duplicates(spark, docs))
     assert {found[i]["component_id"] for i in (200, 201, 202)} == {200}
