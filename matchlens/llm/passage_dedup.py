@@ -12,6 +12,7 @@ windows mostly share one, which leaves about one row for five words. Only
 windows whose anchor occurs in several documents are looked at themselves. Both
 steps are aggregates and joins on hashes, which combine before the shuffle and
 split where a passage is very frequent; no group of copies is ever gathered.
+Whole copies of an earlier text are known by a digest and skip both steps.
 """
 
 from __future__ import annotations
@@ -70,14 +71,26 @@ def _in_several(listed: DataFrame, name: str) -> DataFrame:
         .where(F.col("first") < F.col("last")).drop("last")
 
 
+def _copies(named: DataFrame) -> DataFrame:
+    """Ids whose text is also that of a smaller id. Ids with several texts are left to the comparison of windows."""
+    texts = named.groupBy("doc_id").agg(F.min(F.md5("text")).alias("content"), F.max(F.md5("text")).alias("other")) \
+        .where(F.col("content") == F.col("other"))
+    first = texts.groupBy("content").agg(F.min("doc_id").alias("first"))
+    return texts.join(first, "content").where(F.col("first") < F.col("doc_id")).select("doc_id")
+
+
 def _remove(window: int):
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sizes, removed, texts = [], [], []
-            for text, repeated in zip(batch["text"], batch["repeated"]):
+            for text, repeated, copy in zip(batch["text"], batch["repeated"], batch["copy"]):
                 words = (text or b"").split()
                 gone = np.zeros(len(words) + 1, np.int64)
-                if repeated is not None and len(repeated) and len(words) >= window:
+                if len(words) < window:
+                    pass
+                elif copy:
+                    gone += 1
+                elif repeated is not None:
                     hit = np.isin(_stretches(hashed(words), window).view(np.int64), repeated)
                     gone[:len(hit)] += hit
                     gone[window:] -= hit
@@ -113,15 +126,18 @@ def remove_known_passages(spark: SparkSession, docs: DataFrame, window: int = WI
         return _stretches(words, window)[np.isin(anchors(words, window).view(np.int64), row.anchors)]
 
     anchored = named.mapInPandas(_listed(window_anchors, "anchor"), "anchor long, doc_id long")
+    copies = stored(spark, _copies(named), "copied_texts")
     shared = anchored.join(_in_several(anchored, "anchor"), "anchor").groupBy("doc_id").agg(
-        F.collect_list("anchor").alias("anchors"))
+        F.collect_list("anchor").alias("anchors")).join(copies, "doc_id", "left_anti")
     shared = stored(spark, shared, "shared_anchors")
 
     windows = named.join(shared, "doc_id").mapInPandas(_listed(suspect_windows, "digest"), "digest long, doc_id long")
     repeated = windows.join(_in_several(windows, "digest"), "digest").where(F.col("first") < F.col("doc_id")) \
-        .groupBy("doc_id").agg(F.collect_list("digest").alias("repeated"))
+        .groupBy("doc_id").agg(F.collect_list("digest").alias("repeated")).withColumn("copy", F.lit(False))
+    repeated = repeated.unionByName(copies.select("doc_id", F.lit(None).cast("array<long>").alias("repeated"), F.lit(True).alias("copy")))
     schema = "doc_id long, n_words long, n_removed long, text string"
-    whole = texts.where(F.col("doc_id").isNull()).withColumn("repeated", F.lit(None).cast("array<long>"))
+    whole = texts.where(F.col("doc_id").isNull()).select(
+        "*", F.lit(None).cast("array<long>").alias("repeated"), F.lit(None).cast("boolean").alias("copy"))
     return named.join(repeated, "doc_id", "left").unionByName(whole).mapInPandas(_remove(window), schema)
 
 
