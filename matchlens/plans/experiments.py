@@ -232,20 +232,21 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, seed: int = DEFAULT
                          k: int = 10) -> DataFrame:
     """Mean fold accuracy of every feature set and model pairing over shared folds."""
     t = _t(spark, data_dir)
-    folds = models.stratified_folds(reports.labelled_matches(t), k, seed)
-    folds, _ = models.cached(folds)
-
-    def one(pairing: tuple[str, str]) -> tuple:
-        fs, model = pairing
-        width = features.feature_width(t, fs)
-        if model == "knn":
-            preds = _knn_fold_predictions(spark, t, folds, k)
-            score = models.mean_accuracy(models.fold_accuracy(preds))
-        else:
-            score = models.cv_score(SPECS[model], features.feature_matrix(t, fs), folds, k)
-        return (fs, model, width, score)
-
-    rows = models.parallel_map(one, PAIRINGS)
+    folds, _ = models.cached(models.stratified_folds(reports.labelled_matches(t), k, seed))
+
+    def one(fs: str) -> list[tuple]:
+        """All models of a feature set, over one stored matrix."""
+        joined = models.with_folds(features.feature_matrix(t, fs), folds)
+        width = joined.select(F.size("features")).first()[0]
+        rows = []
+        for model in [m for s, m in PAIRINGS if s == fs]:
+            preds = (_knn_fold_predictions(spark, t, folds, k) if model == "knn"
+                     else models.predict_folds(SPECS[model], joined, k))
+            rows.append((fs, model, width, models.mean_accuracy(models.fold_accuracy(preds))))
+        joined.unpersist()
+        return rows
+
+    rows = [row for found in models.parallel_map(one, features.FEATURE_SETS) for row in found]
     return spark.createDataFrame(
         rows, "feature_set string, model string, n_features int, accuracy double"
     )
@@ -291,42 +292,62 @@ def _train_peaks(t: MatchTables, seed: int) -> DataFrame:
 
 def accuracy_by_trees(spark: SparkSession, data_dir: str, counts: Sequence[int] = TREE_COUNTS,
                       seed: int = DEFAULT_SEED, k: int = 8) -> DataFrame:
-    """Mean 8-fold accuracy of entropy forests (0.9 of features per split) by tree count."""
-    t = _t(spark, data_dir)
-    data, _ = models.cached(_train_peaks(t, seed))
-    folds = models.stratified_folds(data.select("match_id", "label"), k, seed)
+    """Mean 8-fold accuracy of entropy forests (0.9 of features per split) by tree count.
 
-    def one(n: int) -> tuple:
-        spec = ModelSpec("forest", {"num_trees": int(n), "feature_share": "0.9",
-                                    "max_depth": models.MAX_TREE_DEPTH})
-        return (int(n), models.cv_score(spec, data, folds, k))
+    Trees of a forest grow independently, so one forest of the largest count per
+    fold holds all smaller ones as its first trees.
+    """
+    data = _train_peaks(_t(spark, data_dir), seed)
+    joined = models.with_folds(data, models.stratified_folds(data.select("match_id", "label"), k, seed))
+    spec = ModelSpec("forest", {"num_trees": max(counts), "feature_share": "0.9",
+                                "max_depth": models.MAX_TREE_DEPTH})
+    scores = models.cv_scores_by_size(spec, joined, k, list(counts))
+    joined.unpersist()
+    return spark.createDataFrame(list(zip(counts, scores)), "num_trees int, accuracy double")
 
-    rows = models.parallel_map(one, list(counts))
-    return spark.createDataFrame(rows, "num_trees int, accuracy double")
+
+def _grid_scores(specs: Sequence[ModelSpec], joined: DataFrame, k: int) -> dict[str, float]:
+    """Mean fold accuracy by ``effective_key``.
+
+    Candidates that differ only in their number of trees or stages come from the
+    fits of the largest one; those that build the same model share its score.
+    """
+    groups: dict[str, dict[int, ModelSpec]] = {}
+    for spec in specs:
+        size = next((name for name in ("stages", "num_trees") if name in spec.params), None)
+        rest = {name: value for name, value in spec.params.items() if name != size}
+        groups.setdefault(models.effective_key(ModelSpec(spec.family, rest)), {})[spec.params.get(size, 0)] = spec
+
+    def score(group: dict[int, ModelSpec]) -> dict[str, float]:
+        sizes = sorted(group)
+        largest = group[sizes[-1]]
+        scores = (models.cv_scores_by_size(largest, joined, k, sizes) if sizes[-1] else
+                  [models.mean_accuracy(models.fold_accuracy(models.predict_folds(largest, joined, k)))])
+        return {models.effective_key(group[size]): value for size, value in zip(sizes, scores)}
+
+    return {key: value for found in models.parallel_map(score, list(groups.values())) for key, value in found.items()}
 
 
 def grid_search(spark: SparkSession, data_dir: str, grids: dict | None = None,
                 seed: int = DEFAULT_SEED, k: int = 8) -> DataFrame:
     """Best candidate per family by 8-fold accuracy on the train part, refitted on all of it.
 
-    Candidates that build the same MLlib model (tree depths beyond the
-    engine's cap) are fitted once and share their score.
+    The refitted models are stored below the shared work folder, in
+    ``tuned_models`` and a folder named after their family.
     """
-    grids = grids or GRIDS
-    t = _t(spark, data_dir)
-    data, n = models.cached(_train_peaks(t, seed))
+    data, n = models.cached(models.with_vectors(_train_peaks(_t(spark, data_dir), seed)))
     folds = models.stratified_folds(data.select("match_id", "label"), k, seed)
-    folds, _ = models.cached(folds)
+    joined = models.with_folds(data.drop("vec"), folds)
+    path = fresh_dir(spark, "tuned_models")
     rows = []
-    for family, grid in grids.items():
+    for family, grid in (grids or GRIDS).items():
         specs = models.grid_candidates(family, grid)
-        distinct = {models.effective_key(s): s for s in reversed(specs)}
-        keys = list(distinct)
-        scored = dict(zip(keys, models.parallel_map(
-            lambda key: models.cv_score(distinct[key], data, folds, k), keys)))
+        scored = _grid_scores(specs, joined, k)
         best, best_score = models.first_spec(specs, lambda s: scored[models.effective_key(s)])
-        models.fit(best, models.with_vectors(data), n)
+        models.fit(best, data, n).write().save(f"{path}/{family}")
         rows.append((family, json.dumps(best.params, sort_keys=True), best_score, len(specs)))
+    joined.unpersist()
+    data.unpersist()
     return spark.createDataFrame(
         rows, "family string, best_params string, cv_accuracy double, candidates int"
     )

@@ -13,9 +13,11 @@ import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark import SparkContext, StorageLevel
+from pyspark.ml.classification import (
+    GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,17 +141,17 @@ def with_vectors(matrix: DataFrame) -> DataFrame:
 
 
 def cached(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> tuple[DataFrame, int]:
-    """Persist a matrix that iterative fits read many times, sized by its row count.
+    """Persist a matrix that iterative fits read many times; returns it and its row count.
 
-    Returns the persisted frame and its row count. Lost blocks are recomputed
-    from lineage.
+    It is computed once and then packed into fewer partitions by its row count.
+    Lost blocks are recomputed from lineage; ``unpersist`` releases the frame.
     """
-    n = df.count()
-    parts = max(1, -(-n // rows_per_partition))
-    sized = df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df.repartition(parts)
-    kept = sized.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept, n
+    computed = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = computed.count()
+    packed = computed.coalesce(max(1, -(-n // rows_per_partition))).persist(StorageLevel.MEMORY_AND_DISK)
+    packed.count()
+    computed.unpersist()
+    return packed, n
 
 
 def fit(spec: ModelSpec, train: DataFrame, n_rows: int | None = None):
@@ -166,22 +168,72 @@ def predictions(model, rows: DataFrame) -> DataFrame:
     )
 
 
-def fold_predictions(spec: ModelSpec, data: DataFrame, folds: DataFrame, k: int,
-                     parallelism: int = FOLD_PARALLELISM) -> DataFrame:
-    """Out-of-fold predictions: for each fold, fit on the others and predict it."""
-    joined, total = cached(with_vectors(data).join(folds, "match_id"))
+def with_folds(data: DataFrame, folds: DataFrame) -> DataFrame:
+    """The feature matrix with its vector and fold columns, persisted for the fits of all folds."""
+    return cached(with_vectors(data).join(folds, "match_id"))[0]
+
+
+def fit_folds(spec: ModelSpec, joined: DataFrame, k: int, use: Callable,
+              parallelism: int = FOLD_PARALLELISM) -> list:
+    """For each fold, fit on the others and return what ``use(model, rows of the fold, fold)`` makes of it."""
     sizes = {r["fold"]: r["n"] for r in joined.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(sizes.values())
 
-    def one(f: int) -> DataFrame:
+    def one(f: int):
         model = fit(spec, joined.where(F.col("fold") != f), total - sizes.get(f, 0))
-        return predictions(model, joined.where(F.col("fold") == f)).withColumn("fold", F.lit(f))
+        return use(model, joined.where(F.col("fold") == f), f)
+
+    return parallel_map(one, range(k), parallelism)
+
+
+def predict_folds(spec: ModelSpec, joined: DataFrame, k: int) -> DataFrame:
+    """Out-of-fold predictions over a matrix from ``with_folds``."""
+    parts = fit_folds(spec, joined, k, lambda model, rows, f: predictions(model, rows).withColumn("fold", F.lit(f)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def fold_predictions(spec: ModelSpec, data: DataFrame, folds: DataFrame, k: int) -> DataFrame:
+    """Out-of-fold predictions: for each fold, fit on the others and predict it."""
+    return predict_folds(spec, with_folds(data, folds), k)
+
+
+def some_trees(model, start: int, end: int):
+    """A model of the trees (or boosting stages) from ``start`` to before ``end`` of a fitted one."""
+    context, fitted, boosted = SparkContext._active_spark_context, model._java_obj, isinstance(model, GBTClassificationModel)
+    ml = context._jvm.org.apache.spark.ml
+    tree_kind = ml.regression.DecisionTreeRegressionModel if boosted else ml.classification.DecisionTreeClassificationModel
+    all_trees, trees = fitted.trees(), context._gateway.new_array(tree_kind, end - start)
+    for i in range(start, end):
+        trees[i - start] = all_trees[i]
+    if boosted:
+        weights = context._gateway.new_array(context._jvm.double, end - start)
+        for i, weight in enumerate(model.treeWeights[start:end]):
+            weights[i] = weight
+        part = ml.classification.GBTClassificationModel(model.uid, trees, weights, model.numFeatures, 2)
+    else:
+        part = ml.classification.RandomForestClassificationModel(model.uid, trees, model.numFeatures, 2)
+    return type(model)(part).setFeaturesCol("vec")
+
+
+def accuracy_by_size(model, rows: DataFrame, sizes: Sequence[int]) -> list[float]:
+    """Accuracy of the model's first trees for each of the ascending ``sizes``, in one pass over the rows.
+
+    Both kinds of model add up what their trees say, so each tree is asked once.
+    """
+    margin, right = F.lit(0.0), []
+    for start, end in zip([0, *sizes], sizes):
+        raw = f"raw_{end}"
+        rows = some_trees(model, start, end).setRawPredictionCol(raw).setProbabilityCol("").setPredictionCol("").transform(rows)
+        votes = vector_to_array(raw)
+        margin = margin + votes[1] - votes[0]
+        right.append(F.avg(((margin > 0).cast("double") == F.col("label")).cast("double")))
+    return list(rows.agg(*right).first())
+
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(one, range(k)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def cv_scores_by_size(spec: ModelSpec, joined: DataFrame, k: int, sizes: Sequence[int]) -> list[float]:
+    """Mean fold accuracy for each number of trees or stages, from one fit per fold at the size of ``spec``."""
+    per_fold = fit_folds(spec, joined, k, lambda model, rows, _: accuracy_by_size(model, rows, sizes))
+    return [float(sum(scores) / len(scores)) for scores in zip(*per_fold)]
 
 
 def parallel_map(fn: Callable, items: Sequence, workers: int = EXPERIMENT_PARALLELISM) -> list:
@@ -207,9 +259,12 @@ def mean_accuracy(per_fold: DataFrame) -> float:
     return float(per_fold.agg(F.avg("accuracy")).collect()[0][0])
 
 
-def cv_score(spec: ModelSpec, data: DataFrame, folds: DataFrame, k: int,
-             parallelism: int = FOLD_PARALLELISM) -> float:
-    return mean_accuracy(fold_accuracy(fold_predictions(spec, data, folds, k, parallelism)))
+def cv_score(spec: ModelSpec, data: DataFrame, folds: DataFrame, k: int) -> float:
+    """Mean fold accuracy of a model; the matrix is released afterwards."""
+    joined = with_folds(data, folds)
+    score = mean_accuracy(fold_accuracy(predict_folds(spec, joined, k)))
+    joined.unpersist()
+    return score
 
 
 def accuracy(preds: DataFrame) -> float:

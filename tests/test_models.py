@@ -1,11 +1,15 @@
 """Model checks: exact optima, planted signals, repeatability."""
 
+import json
+
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
-from matchlens.plans import features, models
+from matchlens.plans import experiments, features, models
 from matchlens.plans.models import ModelSpec
+from matchlens.session import fresh_dir
 from matchlens.sources.tables import MatchTables
 
 
@@ -108,3 +112,35 @@ def test_grid_candidates_and_depth_cap():
     assert len({models.effective_key(s) for s in specs}) == 2
     with pytest.raises(ValueError):
         ModelSpec("unknown").build(10)
+
+
+@pytest.mark.parametrize("spec, sizes", [
+    (ModelSpec("forest", {"num_trees": 12, "max_depth": 3}), [1, 5, 12]),
+    (ModelSpec("boosting", {"stages": 5, "max_depth": 2}), [2, 5]),
+])
+def test_parts_of_a_tree_model_score_like_smaller_models(spark, spec, sizes):
+    df, _, _ = _planted(spark)
+    data, n = models.cached(models.with_vectors(df))
+    scores = models.accuracy_by_size(models.fit(spec, data, n), data, sizes)
+    assert scores[-1] == models.accuracy(models.predictions(models.fit(spec, data, n), data))
+    if spec.family == "boosting":  # the first stages do not depend on how many follow
+        fewer = ModelSpec("boosting", {**spec.params, "stages": sizes[0]})
+        assert scores[0] == models.accuracy(models.predictions(models.fit(fewer, data, n), data))
+
+
+def test_grid_search_scores_every_candidate_and_stores_the_winners(spark, data_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(experiments, "fresh_dir", lambda s, *parts: stored.append(fresh_dir(s, *parts)) or stored[-1])
+    grids = {"forest": {"num_trees": [2, 4], "max_depth": [40, 60]}, "logistic": {"penalty": ["l2"], "C": [1, 100]},
+             "boosting": {"stages": [1, 2], "learning_rate": [0.1], "max_depth": [2]}}
+    rows = {r["family"]: r for r in experiments.grid_search(spark, data_dir, grids, k=2).collect()}
+    assert {f: r["candidates"] for f, r in rows.items()} == {"forest": 4, "logistic": 2, "boosting": 2}
+    for family, row in rows.items():
+        best = json.loads(row["best_params"])
+        assert 0 <= row["cv_accuracy"] <= 1 and all(best[name] in values for name, values in grids[family].items())
+    assert RandomForestClassificationModel.load(f"{stored[0]}/forest").getNumTrees in (2, 4)
+
+
+def test_forest_sweep_has_a_row_per_count(spark, data_dir):
+    rows = experiments.accuracy_by_trees(spark, data_dir, counts=(2, 3, 6), k=2).collect()
+    assert [r["num_trees"] for r in rows] == [2, 3, 6] and all(0 <= r["accuracy"] <= 1 for r in rows)
