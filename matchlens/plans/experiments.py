@@ -160,23 +160,23 @@ def knn_classify(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -
     """Exact five-nearest-neighbour vote on hero picks for every test match."""
     train, test = _knn_inputs(_t(spark, data_dir), seed)
     train, _ = models.cached(train)
-    return knn.knn_exact(spark, train, test)
+    return knn.knn_exact(train, test)
 
 
 def knn_classify_approx(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Approximate five-nearest-neighbour vote on hero picks for every test match."""
     train, test = _knn_inputs(_t(spark, data_dir), seed)
     train, _ = models.cached(train)
-    return knn.knn_sorted_approx(spark, train, test)
+    return knn.knn_sorted_approx(train, test)
 
 
-def _knn_fold_predictions(spark: SparkSession, t: MatchTables, folds: DataFrame, k: int) -> DataFrame:
+def _knn_fold_predictions(t: MatchTables, folds: DataFrame, k: int) -> DataFrame:
     pos = _pick_vectors(t)
     lab = reports.labelled_matches(t).join(folds, "match_id").join(pos, "match_id")
     lab, _ = models.cached(lab)
     parts = []
     for f in range(k):
-        pred = knn.knn_exact(spark, lab.where(F.col("fold") != f),
+        pred = knn.knn_exact(lab.where(F.col("fold") != f),
                              lab.where(F.col("fold") == f).select("match_id", "pos"))
         parts.append(pred.join(lab.select("match_id", "label"), "match_id")
                      .select("match_id", "label", "prediction", F.lit(f).alias("fold")))
@@ -240,7 +240,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, seed: int = DEFAULT
         width = joined.select(F.size("features")).first()[0]
         rows = []
         for model in [m for s, m in PAIRINGS if s == fs]:
-            preds = (_knn_fold_predictions(spark, t, folds, k) if model == "knn"
+            preds = (_knn_fold_predictions(t, folds, k) if model == "knn"
                      else models.predict_folds(SPECS[model], joined, k))
             rows.append((fs, model, width, models.mean_accuracy(models.fold_accuracy(preds))))
         joined.unpersist()

@@ -408,3 +408,34 @@ def comeback_rate(spark: SparkSession, data_dir: str,
     filled = every.join(counts, "horizon", "left").na.fill(0, ["matches", "level", "comebacks"])
     decided = F.col("matches") - F.col("level")
     return filled.withColumn("comeback_rate", F.when(decided > 0, F.col("comebacks") / decided))
+
+
+def peak_gold_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and spread of ten-minute peak gold per primary role and side.
+
+    Spark's median is exact and adds up counts per gold value before the shuffle,
+    so a role's players are never gathered.
+    """
+    side = F.when(F.col("radiant_player"), "radiant").otherwise("dire")
+    return role_gold_rows(_t(spark, data_dir)).groupBy("role", side.alias("side")).agg(
+        F.count(F.lit(1)).alias("players"), F.median("max_gold").alias("median_gold"),
+        F.stddev_samp("max_gold").alias("stddev_gold"))
+
+
+def hero_pick_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pick and win rate of every hero over labelled matches, by UTC date of the start."""
+    t = _t(spark, data_dir)
+    latest = F.max_by(F.struct("start_time", "radiant_win"), "ingested_at")
+    matches = t.games.groupBy("match_id").agg(latest.alias("r")).where(F.col("r.radiant_win").isNotNull()).select(
+        "match_id", "r.radiant_win", F.floor(F.unix_seconds("r.start_time") / 86400).cast("int").alias("number"))
+    won = F.max((F.col("radiant_win") == (F.col("player_slot") < 50)).cast("long"))
+    picks = t.raw("players").join(matches, "match_id").groupBy("number", "match_id", "hero_id").agg(won.alias("won")) \
+        .groupBy("number", "hero_id").agg(F.count(F.lit(1)).alias("picks"), F.sum("won").alias("wins"))
+    # The heroes are a small fixed table: each day gets a row for every one of them.
+    ids = [r["hero_id"] for r in t.heroes.select("hero_id").collect()]
+    days = matches.groupBy("number").agg(F.count(F.lit(1)).alias("matches")).withColumn("hero_id", F.explode(F.lit(ids)))
+    filled = days.join(picks, ["number", "hero_id"], "left").na.fill(0, ["picks", "wins"])
+    return filled.select(
+        F.date_add(F.lit("1970-01-01").cast("date"), F.col("number")).alias("day"), "hero_id", "matches", "picks", "wins",
+        (F.col("picks") / F.col("matches")).alias("pick_rate"),
+        F.when(F.col("picks") > 0, F.col("wins") / F.col("picks")).alias("win_rate"))

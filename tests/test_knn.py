@@ -26,7 +26,7 @@ def test_exact_knn_matches_brute_force_with_ties(spark):
     tr = spark.createDataFrame(train, "match_id long, pos array<int>, label int").repartition(4)
     te = spark.createDataFrame(test, "match_id long, pos array<int>")
     got = {r["match_id"]: (r["prediction"], list(r["neighbour_ids"]))
-           for r in knn.knn_exact(spark, tr, te, block_rows=7).collect()}
+           for r in knn.knn_exact(tr, te, test_rows=7, train_rows=11).collect()}
     assert got == _brute(train, test)
 
 

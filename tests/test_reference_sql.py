@@ -3,12 +3,12 @@
 import pytest
 
 from matchlens.compare import compare, duckdb_over
-from matchlens.plans import reports, stores
+from matchlens.plans import forecasts, reports, stores
 from matchlens.plans.sql_files import sql_names, sql_text
 
 
 def job(name):
-    return getattr(stores, name, None) or getattr(reports, name)
+    return next(getattr(module, name) for module in (stores, forecasts, reports) if hasattr(module, name))
 
 
 @pytest.fixture(scope="module")
