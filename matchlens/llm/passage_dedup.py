@@ -115,7 +115,8 @@ def remove_known_passages(spark: SparkSession, docs: DataFrame, window: int = WI
     Windows are compared by 64-bit hashes, which agree by chance once in 10^19
     pairs.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    # The id stays as read: Spark then sends the texts to their ids once, for the windows and for the removal.
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     named = texts.where(F.col("doc_id").isNotNull())
 
     def window_anchors(row) -> np.ndarray:
