@@ -32,15 +32,30 @@ STRETCH = 5
 
 
 def _stretches(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every ``size`` consecutive words."""
+    """A hash of every ``size`` consecutive words, put together from stretches whose lengths are powers of two."""
     count = max(len(words) - size + 1, 0)
-    mixed = np.full(count, size, dtype=np.uint64)
-    for i in range(size if count else 0):
-        mixed = (mixed ^ words[i:i + count]) * MULTIPLIER
-        mixed ^= mixed >> np.uint64(32)
+    mixed, done, part, length = np.full(count, size, dtype=np.uint64), 0, words, 1
+    while count and done < size:
+        if size & length:
+            mixed = _joined(mixed, part[done:done + count])
+            done += length
+        if done < size:
+            part, length = _joined(part[:-length], part[length:]), 2 * length
     return mixed
 
 
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    mixed = (left * MULTIPLIER) ^ right
+    mixed ^= mixed >> np.uint64(32)
+    return mixed * MULTIPLIER
+
+
+def _among(values: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Which of the values are in ``some``, a non-empty array."""
+    some, values = np.sort(some), values.view(np.int64)
+    return some[np.minimum(np.searchsorted(some, values), len(some) - 1)] == values
+
+
 def anchors(words: np.ndarray, window: int) -> np.ndarray:
     """The anchor of every window: its least stretch hash."""
     least, width, wanted = _stretches(words, STRETCH), 1, window - STRETCH + 1
@@ -55,10 +70,10 @@ def _word_hashes(text: bytes | None) -> np.ndarray:
 
 
 def _listed(digests: Callable[[pd.Series], np.ndarray], name: str):
-    """A function that gives one row (name, doc_id) for each distinct digest of a document."""
+    """A function that gives a row (name, doc_id) for each digest of a document, but none for what it follows itself."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(digests(row)) for row in batch.itertuples(index=False)]
+            found = [values[np.diff(values, prepend=~values[:1]) != 0] for values in map(digests, batch.itertuples(index=False))]
             yield pd.DataFrame({name: np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64),
                                 "doc_id": np.repeat(batch["doc_id"].to_numpy(np.int64), [len(f) for f in found])})
 
@@ -91,7 +106,7 @@ def _remove(window: int):
                 elif copy:
                     gone += 1
                 elif repeated is not None:
-                    hit = np.isin(_stretches(hashed(words), window).view(np.int64), repeated)
+                    hit = _among(_stretches(hashed(words), window), repeated)
                     gone[:len(hit)] += hit
                     gone[window:] -= hit
                 gone = np.cumsum(gone)[:-1] > 0
@@ -124,7 +139,7 @@ def remove_known_passages(spark: SparkSession, docs: DataFrame, window: int = WI
 
     def suspect_windows(row) -> np.ndarray:
         words = _word_hashes(row.text)
-        return _stretches(words, window)[np.isin(anchors(words, window).view(np.int64), row.anchors)]
+        return _stretches(words, window)[_among(anchors(words, window), row.anchors)]
 
     anchored = named.mapInPandas(_listed(window_anchors, "anchor"), "anchor long, doc_id long")
     copies = stored(spark, _copies(named), "copied_texts")
