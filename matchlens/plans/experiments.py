@@ -357,7 +357,7 @@ def score_new_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the final model on all labelled matches and score every match; stored as a table."""
     t = _t(spark, data_dir)
     train, n = models.cached(models.with_vectors(features.feature_matrix(t, "peaks")))
-    model = models.fit(LOGISTIC_L2, train, n)
+    model = models.fit(ModelSpec("logistic", {**LOGISTIC_L2.params, "tol": models.EXACT_TOL}), train, n)
     spine = games.match_spine(t.games).withColumn("label", F.lit(None).cast("int"))
     everything = models.with_vectors(features.feature_matrix(t, "peaks", keys=spine))
     scored = models.predictions(model, everything).select(

@@ -33,8 +33,9 @@ MAX_TREE_DEPTH = 30
 # Rows per partition of a cached design matrix: iterative fits run one task per
 # partition per pass, so tiny partitions only add scheduling overhead.
 ROWS_PER_PARTITION = 50_000
-# Convergence tolerance for scoring fits, and for fits whose coefficients are reported.
-SCORING_TOL = 1e-6
+# Convergence tolerance for scoring fits, and for fits whose coefficients or probabilities are reported.
+# L1 fits take about ten times as many passes at 1e-6, and score the same.
+SCORING_TOL = 1e-4
 # Memory for node statistics per tree-growing pass; more nodes per pass means fewer passes.
 TREE_MEMORY_MB = 1024
 # Fold models fitted at the same time (each fit is itself a distributed job).
