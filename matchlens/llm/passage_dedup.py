@@ -141,7 +141,7 @@ def remove_known_passages(spark: SparkSession, docs: DataFrame, window: int = WI
         words = _word_hashes(row.text)
         return _stretches(words, window)[_among(anchors(words, window), row.anchors)]
 
-    anchored = named.mapInPandas(_listed(window_anchors, "anchor"), "anchor long, doc_id long")
+    anchored = stored(spark, named.mapInPandas(_listed(window_anchors, "anchor"), "anchor long, doc_id long"), "window_anchors")
     copies = stored(spark, _copies(named), "copied_texts")
     shared = anchored.join(_in_several(anchored, "anchor"), "anchor").groupBy("doc_id").agg(
         F.collect_list("anchor").alias("anchors")).join(copies, "doc_id", "left_anti")
