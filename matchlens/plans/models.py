@@ -34,7 +34,7 @@ MAX_TREE_DEPTH = 30
 # partition per pass, so tiny partitions only add scheduling overhead.
 ROWS_PER_PARTITION = 50_000
 # Convergence tolerance for scoring fits, and for fits whose coefficients or probabilities are reported.
-# L1 fits take about ten times as many passes at 1e-6, and score the same.
+# Each further digit costs L1 fits many more passes over the data.
 SCORING_TOL = 1e-4
 # Memory for node statistics per tree-growing pass; more nodes per pass means fewer passes.
 TREE_MEMORY_MB = 1024
