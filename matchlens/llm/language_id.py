@@ -181,6 +181,9 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents that are written in one of the languages labelled in ``docs``."""
-    judged = predict_languages(spark, docs, learn_languages(docs))
+    """The documents that are written in one of the languages labelled in ``docs``; all of them if none is labelled."""
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs
+    judged = predict_languages(spark, docs, model)
     return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_evidence") >= LEAST_EVIDENCE)).select(docs.columns)
