@@ -9,13 +9,13 @@ tables need.
 Texts with the same shingles are one node, and the nodes that share a table key
 are candidates. Each is first compared with its table row's pivots only: the
 node that shares most keys with others (the original of many edited copies,
-say), and the most sharing one that is not yet linked to it. Rounds follow, with
-new pivots in every row that is still divided, until a round finds no more
-links. By then nearly every row is one group and is done. In the others, the
-nodes outside the row's largest group are compared with all nodes of other
-groups, so no candidate that could join two groups is left out, and large groups
-are never compared within themselves. Short outlines of the shingle sets first
-rule out pairs that cannot be similar enough. A link counts only when the full
+say), and the most sharing one that is not yet linked to it. A second round
+takes new pivots in every row that is still divided. By then nearly every row is
+one group and is done. In the others, the nodes outside the largest group are
+compared with all nodes of other groups, in blocks of bounded size, so no
+candidate that could join two groups is left out, and large groups are never
+compared within themselves. There, short outlines of the shingle sets rule out
+nearly all pairs that are not similar enough. A link counts only when the full
 shingle sets confirm it.
 """
 
@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlens.llm.blocks import in_blocks
 from matchlens.llm.graph import components
 from matchlens.llm.storage import documents, keep_documents, stored
 from matchlens.llm.words import shingles
@@ -45,6 +46,10 @@ PIECE = 8192
 REMEMBERED_SETS = 256
 # Bits of a set's outline. Longer texts fill it, which only makes it rule out less.
 OUTLINE = 4096
+PIVOT_ROUNDS = 2
+# Nodes of a divided row that meet in one task, on either side.
+BLOCK = 4096
+QUERIES_AT_ONCE = 16
 
 _random = np.random.default_rng(20)
 _SEEDS = _random.integers(1, 2**32, size=(2, 2 * BANDS * ROWS, 1), dtype=np.uint32)
@@ -115,28 +120,40 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: int) -
         .mapInPandas(_confirm(size, similarity), "a long, b long")
 
 
-def _similar_at_most(similarity: int):
-    """Keep the pairs that their outlines allow to be similar enough.
+def _face(similarity: int):
+    """applyInPandas function: pairs of a query and a member that may be similar enough, by their outlines.
 
-    A bit that only one set has stands for at least one shingle that the other lacks.
+    All rows share the band numbered ``place`` of the first collection. A pair counts where
+    it shares the first such band, and only if it shares a band of the second collection too.
     """
-    def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch[c]), dtype=np.uint64).reshape(len(batch), -1)
-                    for c in ("outline_a", "outline_b"))
-            m, n = batch["size_a"].to_numpy(), batch["size_b"].to_numpy()
-            both = np.minimum(m - np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64),
-                              n - np.bitwise_count(y & ~x).sum(axis=1, dtype=np.int64))
-            yield batch.loc[100 * both >= similarity * (m + n - both), ["a", "b"]]
-
-    return possible
-
-
-def _possible(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b) that remain after a look at the outlines only."""
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"size_{name}"),
-                                    F.col("outline").alias(f"outline_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_similar_at_most(similarity), "a long, b long")
+    def face(block: pd.DataFrame) -> pd.DataFrame:
+        place = int(block["place"].iloc[0])
+        x, y = block[~block["member"]], block[block["member"]]
+        if x.empty or y.empty:
+            return pd.DataFrame({"a": [], "b": []}).astype("int64")
+        (m, group_x, node_x), (n, group_y, node_y) = (
+            [side[c].to_numpy() for c in ("n_shingles", "group", "node")] for side in (x, y))
+        bands_x, bands_y = (np.stack(side["bands"].to_numpy()) for side in (x, y))
+        bits_x, bits_y = (np.frombuffer(b"".join(side["outline"]), dtype=np.uint64).reshape(len(side), -1) for side in (x, y))
+        found = []
+        for start in range(0, len(x), QUERIES_AT_ONCE):
+            some = slice(start, start + QUERIES_AT_ONCE)
+            same = lambda band: bands_x[some, band, None] == bands_y[:, band]
+            pairs = (group_x[some, None] != group_y) & (
+                100 * np.minimum(m[some, None], n) >= similarity * np.maximum(m[some, None], n))
+            for band in range(place):
+                pairs &= ~same(band)
+            i, j = np.nonzero(pairs & np.logical_or.reduce([same(band) for band in range(BANDS, 2 * BANDS)]))
+            i += start
+            # A bit that only one set has stands for at least one shingle that the other lacks.
+            both = np.minimum(m[i] - np.bitwise_count(bits_x[i] & ~bits_y[j]).sum(axis=1, dtype=np.int64),
+                              n[j] - np.bitwise_count(bits_y[j] & ~bits_x[i]).sum(axis=1, dtype=np.int64))
+            near = 100 * both >= similarity * (m[i] + n[j] - both)
+            found.append((node_x[i[near]], node_y[j[near]]))
+        a, b = (np.concatenate(side) for side in zip(*found))
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return face
 
 
 def _facing(node: str, other: str, similarity: int) -> Column:
@@ -165,14 +182,24 @@ def _pivot_pairs(rows: DataFrame, similarity: int) -> DataFrame:
                   .where(_facing("member", "other", similarity)))
 
 
-def _remaining_pairs(rows: DataFrame, similarity: int) -> DataFrame:
-    """Every pair of nodes that share a table row and are in different groups."""
-    sizes = rows.groupBy("key", F.col("member.group").alias("group")).agg(F.count(F.lit(1)).alias("size"))
-    main = sizes.groupBy("key").agg(F.max_by("group", F.struct("size", "group")).alias("main"),
-                                    F.count(F.lit(1)).alias("groups")).where(F.col("groups") > 1)
-    divided = rows.join(main, "key")
-    outside = divided.where(F.col("member.group") != F.col("main")).select("key", F.col("member").alias("other"))
-    return _pairs(divided.join(outside, "key").where(_facing("member", "other", similarity)))
+def _remaining_pairs(spark: SparkSession, nodes: DataFrame, grouped: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of nodes in different groups that share a table key and may be similar enough."""
+    groups = nodes.select(F.col("doc_id").alias("node"), "bands").join(grouped.withColumnRenamed("id", "node"), "node", "left")
+    filed = stored(spark, groups.select("node", F.coalesce("component_id", "node").alias("group"),
+                                        F.posexplode(F.slice("bands", 1, BANDS)).alias("place", "band"))
+                   .select("node", "group", "place", F.xxhash64("place", "band").alias("list")), "band_rows")
+    sizes = filed.groupBy("list", "group").agg(F.count(F.lit(1)).alias("size"))
+    main = stored(spark, sizes.groupBy("list").agg(
+        F.max_by("group", F.struct("size", "group")).alias("main"), F.count(F.lit(1)).alias("groups"),
+        F.sum("size").alias("members"), (F.sum("size") - F.max("size")).alias("queries"))
+        .where(F.col("groups") > 1), "divided_rows")
+    divided = filed.join(main.select("list", "main"), "list")
+    rows = divided.withColumn("member", F.explode(F.when(F.col("group") == F.col("main"), F.array(F.lit(True)))
+                                                  .otherwise(F.array(F.lit(True), F.lit(False))))).drop("main")
+    sizes = main.select("list", F.explode(F.create_map(F.lit(True), "members", F.lit(False), "queries")).alias("member", "n"))
+    return in_blocks(spark, rows, sizes, BLOCK) \
+        .join(nodes.select(F.col("doc_id").alias("node"), "n_shingles", "bands", "outline"), "node") \
+        .groupBy("list", "part", "query_part").applyInPandas(_face(similarity), "a long, b long").distinct()
 
 
 def _table_keys(bands: Column) -> Column:
@@ -205,7 +232,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE
     grouped = spark.createDataFrame([], "id long, component_id long")
     links = tried = spark.createDataFrame([], "a long, b long")
     member = F.struct("shared", "node", "n_shingles", F.coalesce("component_id", "node").alias("group"))
-    while True:
+    for _ in range(PIVOT_ROUNDS):
         now = rows.join(grouped.withColumnRenamed("id", "node"), "node", "left").select("key", member.alias("member"))
         pairs = stored(spark, _pivot_pairs(now, similarity).join(tried, ["a", "b"], "left_anti"), "candidate_pairs")
         found = stored(spark, _confirmed(pairs, texts, shingle, similarity), "near_links")
@@ -215,8 +242,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE
         links = links.unionByName(found)
         grouped = components(spark, links)
 
-    pairs = _remaining_pairs(now, similarity).join(tried, ["a", "b"], "left_anti")
-    pairs = stored(spark, _possible(pairs, nodes, similarity), "remaining_pairs")
+    pairs = stored(spark, _remaining_pairs(spark, nodes, grouped, similarity).join(tried, ["a", "b"], "left_anti"),
+                   "remaining_pairs")
     found = stored(spark, _confirmed(pairs, texts, shingle, similarity), "near_links")
     if not found.isEmpty():
         grouped = components(spark, links.unionByName(found))

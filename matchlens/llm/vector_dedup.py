@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlens.llm.blocks import in_blocks
 from matchlens.llm.graph import components
 from matchlens.llm.storage import stored
 from matchlens.sources.tables import table_path
@@ -214,24 +215,6 @@ def _count_filed(shared, packed: Packed):
     return count
 
 
-def _in_blocks(spark: SparkSession, rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Deal the members and queries of each list to blocks so that each pair of them meets in one.
-
-    ``sizes`` has list, member and n. Only lists beyond one block have a row in
-    the joined table of divisions.
-    """
-    parts = lambda member: F.ceil(F.sum(F.when(F.col("member") == member, F.col("n")).otherwise(0)) / BLOCK)
-    large = stored(spark, sizes.groupBy("list").agg(parts(True).alias("members"), parts(False).alias("queries"))
-                   .where((F.col("members") > 1) | (F.col("queries") > 1)), "large_lists")
-    own, other = (F.greatest(F.coalesce(F.when(F.col("member"), F.col(a)).otherwise(F.col(b)), F.lit(1)), F.lit(1))
-                  for a, b in (("members", "queries"), ("queries", "members")))
-    dealt = rows.join(large, "list", "left").withColumn("mine", F.pmod(F.xxhash64("node"), own)) \
-        .withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), other - 1)))
-    return dealt.withColumn("part", F.when(F.col("member"), F.col("mine")).otherwise(F.col("met"))) \
-        .withColumn("query_part", F.when(F.col("member"), F.col("met")).otherwise(F.col("mine"))) \
-        .select(*rows.columns, "part", "query_part")
-
-
 def _look_up(shared, radius: float):
     """applyInPandas function: the queries that may have a neighbour in the block, and the members that may be one."""
 
@@ -343,14 +326,14 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, similarity: float = SI
     shared = spark.sparkContext.broadcast(Quantiser.fit(packed.units(sample["vector"]), total, radius))
 
     vectors_of = nodes.select("node", "vector")
-    filed = _in_blocks(spark, vectors_of.mapInPandas(_file(shared, packed), "list long, member boolean, node long, data binary"),
-                       vectors_of.mapInPandas(_count_filed(shared, packed), "list long, member boolean, n long"))
+    filed = in_blocks(spark, vectors_of.mapInPandas(_file(shared, packed), "list long, member boolean, node long, data binary"),
+                      vectors_of.mapInPandas(_count_filed(shared, packed), "list long, member boolean, n long"), BLOCK)
     near = stored(spark, filed.groupBy("list", "part", "query_part").applyInPandas(
         _look_up(shared, radius), "list long, member boolean, node long").distinct(), "vectors_to_compare")
     places = near.groupBy("node").agg(
         F.coalesce(F.max(F.when(F.col("member"), F.col("list"))), F.lit(-1)).alias("home"),
         F.collect_set(F.when(~F.col("member"), F.col("list"))).alias("visits"))
-    meeting = _in_blocks(spark, near, near.groupBy("list", "member").agg(F.count(F.lit(1)).alias("n"))) \
+    meeting = in_blocks(spark, near, near.groupBy("list", "member").agg(F.count(F.lit(1)).alias("n")), BLOCK) \
         .join(nodes.select("node", "copies", "vector").join(places, "node"), "node")
     found = stored(spark, meeting.groupBy("list", "part", "query_part").applyInPandas(
         _compare(packed, similarity), "node long, other long, n long"), "vector_links")
