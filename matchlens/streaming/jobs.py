@@ -20,7 +20,8 @@ from matchlens.session import fresh_dir
 from matchlens.sources.schemas import SCHEMAS, timeline_columns
 from matchlens.streaming import changelog
 
-FILES_PER_TRIGGER = 1
+# Input of one micro-batch. Batches follow the amount of data, not the number of files it came in.
+BYTES_PER_TRIGGER = 1 << 30
 
 
 @dataclass
@@ -40,13 +41,12 @@ def read_stream(spark: SparkSession, source_dir: str, table: str,
                 file_name: str | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` arriving in ``source_dir``.
 
-    With ``file_name`` only files of that name are read, which lets a folder
-    holding several tables serve as the source of one of them.
+    With ``file_name`` only the file or folder of that name is read, which lets a
+    folder holding several tables serve as the source of one of them.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
-    return reader.parquet(source_dir)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    # As a pattern the name may stand for a single file; a plain path must be a folder.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{file_name}}}" if file_name else source_dir)
 
 
 def run_update(stream: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:

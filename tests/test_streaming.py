@@ -9,7 +9,7 @@ from matchlens.plans.reports import labelled_matches
 from matchlens.sources.tables import MatchTables
 from matchlens.streaming import jobs, live
 from tests.conftest import data_root
-from tests.helpers import T0, table, tick
+from tests.helpers import T0, table, tick, write_tables
 
 
 def _drop(spark, folder, name, rows, part):
@@ -102,3 +102,16 @@ def test_live_probabilities_beat_the_base_rate_on_unseen_matches(spark):
     print(periods)
     assert len(periods) == live.PERIODS and all(r["model"] < r["base"] for r in periods)
 
+
+def _in_parts(spark, folder, name, rows):
+    """Write a table as a folder of several files."""
+    table(spark, name, rows).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_live_probabilities_of_a_table_in_several_files(spark, scratch):
+    games_rows = [{"match_id": m, "radiant_win": m % 2 == 0, "ingested_at": T0} for m in range(8)]
+    ticks = [tick(m, 60, gold_t_0=100 * (m % 2), gold_t_128=50) for m in range(8)]
+    write_tables(spark, scratch, {"games": games_rows})
+    _in_parts(spark, scratch, "player_time", ticks)
+    got = live.live_win_probability(spark, scratch, out_dir=f"{scratch}/out")
+    assert sorted(r["match_id"] for r in got.collect()) == list(range(8))
