@@ -115,3 +115,10 @@ def test_live_probabilities_of_a_table_in_several_files(spark, scratch):
     _in_parts(spark, scratch, "player_time", ticks)
     got = live.live_win_probability(spark, scratch, out_dir=f"{scratch}/out")
     assert sorted(r["match_id"] for r in got.collect()) == list(range(8))
+
+
+def test_first_blood_stream_reads_a_table_in_several_files(spark, scratch):
+    rows = [{"match_id": m, "time": 100 + m, "subtype": "CHAT_MESSAGE_FIRSTBLOOD", "slot": m} for m in range(8)]
+    _in_parts(spark, scratch, "objectives", rows)
+    got = jobs.streaming_first_blood(spark, scratch)
+    assert _as_set(got) == _as_set(objectives.first_blood(table(spark, "objectives", rows)))
