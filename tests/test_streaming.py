@@ -122,3 +122,10 @@ def test_first_blood_stream_reads_a_table_in_several_files(spark, scratch):
     _in_parts(spark, scratch, "objectives", rows)
     got = jobs.streaming_first_blood(spark, scratch)
     assert _as_set(got) == _as_set(objectives.first_blood(table(spark, "objectives", rows)))
+
+
+def test_games_stream_reads_a_table_in_several_files(spark, scratch):
+    rows = [{"match_id": m % 5, "radiant_win": m < 5, "ingested_at": T0 + dt.timedelta(days=m), "start_time": T0,
+             "game_mode": 1, "cluster": 1} for m in range(8)]
+    _in_parts(spark, scratch, "games", rows)
+    assert _as_set(jobs.streaming_games_upsert(spark, scratch)) == _as_set(games.latest_records(table(spark, "games", rows)))
