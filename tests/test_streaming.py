@@ -129,3 +129,10 @@ def test_games_stream_reads_a_table_in_several_files(spark, scratch):
              "game_mode": 1, "cluster": 1} for m in range(8)]
     _in_parts(spark, scratch, "games", rows)
     assert _as_set(jobs.streaming_games_upsert(spark, scratch)) == _as_set(games.latest_records(table(spark, "games", rows)))
+
+
+def test_peak_stream_reads_a_table_in_several_files(spark, scratch):
+    rows = [tick(m % 5, 60 * m, gold_t_0=m) for m in range(8)]
+    _in_parts(spark, scratch, "player_time", rows)
+    got = jobs.streaming_peak_stats(spark, scratch)
+    assert _as_set(got) == _as_set(timeline.peak_stats(table(spark, "player_time", rows)))
