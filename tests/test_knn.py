@@ -38,3 +38,17 @@ def test_approximate_knn_agrees_with_exact(spark, data_dir):
     assert all(r["e"] is not None and r["prediction"] is not None for r in rows)
     agree = sum(r["e"] == r["prediction"] for r in rows) / len(rows)
     assert agree >= 0.9
+
+
+def test_sort_orders_hand_on_only_the_nearest_of_their_windows(spark):
+    """Each ordering keeps k candidates with exact distances, however wide its window is."""
+    rng = np.random.default_rng(6)
+    # All matches share flag 0 and most have little else, so that windows are full.
+    flags = lambda: [0, *sorted((1 + rng.choice(223, size=3, replace=False)).tolist())]
+    train = [(i, flags(), i % 2) for i in range(300)]
+    test = [(1000 + i, flags()) for i in range(20)]
+    rows = knn.sorted_neighbours(spark.createDataFrame(train, "match_id long, pos array<int>, label int"),
+                                 spark.createDataFrame(test, "match_id long, pos array<int>"), k=3, orderings=4).collect()
+    sets = {m: set(pos) for m, pos, *_ in train + test}
+    assert rows and all(r["dist"] == len(sets[r["test_id"]] ^ sets[r["train_id"]]) for r in rows)
+    assert max(sum(r["test_id"] == m for r in rows) for m, _ in test) <= 3 * 4
