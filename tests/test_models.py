@@ -5,6 +5,7 @@ import json
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from matchlens.plans import experiments, features, models
@@ -144,3 +145,20 @@ def test_grid_search_scores_every_candidate_and_stores_the_winners(spark, data_d
 def test_forest_sweep_has_a_row_per_count(spark, data_dir):
     rows = experiments.accuracy_by_trees(spark, data_dir, counts=(2, 3, 6), k=2).collect()
     assert [r["num_trees"] for r in rows] == [2, 3, 6] and all(0 <= r["accuracy"] <= 1 for r in rows)
+
+
+def test_stored_matrices_leave_out_zeros_and_logistic_folds_use_few_partitions(spark, monkeypatch):
+    rows = [(i, [0.0] * 60 + [float(i)], float(i % 2)) for i in range(40)]
+    df = spark.createDataFrame(rows, "match_id long, features array<double>, label double").repartition(8)
+    stored, _ = models.cached(models.with_vectors(df))
+    vectors = {r["match_id"]: r["vec"] for r in stored.collect()}
+    assert all(isinstance(v, SparseVector) and v.toArray().tolist() == rows[m][1] for m, v in vectors.items())
+    # Small limits stand for a large table: two partitions for the logistic fits where others get four.
+    monkeypatch.setattr(models, "cached", lambda data, size, real=models.cached: real(data, size // 100_000 + 10))
+    folds = models.stratified_folds(df, 2)
+    used = []
+    monkeypatch.setattr(models, "predict_folds", lambda spec, joined, k, real=models.predict_folds: (
+        used.append(joined.rdd.getNumPartitions()) or real(spec, joined, k)))
+    models.cv_score(models.LOGISTIC_L2, df, folds, 2)
+    models.cv_score(ModelSpec("forest", {"num_trees": 1}), df, folds, 2)
+    assert used == [2, 4]
