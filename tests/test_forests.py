@@ -34,3 +34,13 @@ def test_mllib_grows_only_the_upper_levels_of_a_forest(spark, monkeypatch, branc
     assert {(r["match_id"], r["fold"]) for r in rows} == {tuple(r) for r in folds.collect()}
     assert all(0 <= r["probability"] <= 1 and r["prediction"] == (r["probability"] > 0.5) for r in rows)
     assert np.mean([r["prediction"] == r["label"] for r in rows]) > max(y.mean(), 1 - y.mean()) + 0.2
+
+
+def test_a_sweep_over_forest_sizes_asks_the_first_trees_of_each_forest(spark, monkeypatch):
+    df, _, _ = _planted(spark)
+    joined = models.with_folds(df, models.stratified_folds(df, 2))
+    monkeypatch.setattr(models, "fit", lambda *_: pytest.fail("a small table needs no upper levels"))
+    spec = lambda trees: ModelSpec("forest", {"num_trees": trees, "feature_share": "0.9", "max_depth": 30})
+    scores = models.cv_scores_by_size(spec(9), joined, 2, [3, 9])
+    assert scores == [models.cv_scores_by_size(spec(n), joined, 2, [n])[0] for n in (3, 9)]
+    assert min(scores) > 0.7
